@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.constants import constant
 from foldwise.functions.numeric import quotient
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import Ordered
@@ -39,52 +40,63 @@ def stratified_split(
     label: str = "label",
     output: str = "split",
 ) -> DataFrame:
-    """Deal the rows of every label into parts of exactly the given shares.
+    """Deal the rows of each of a few classes into parts of exactly the given shares.
 
     ``key`` must be unique. Rows are ordered by the MD5 of ``"<seed>:<key>"`` and each cut is
     rounded down, so the result does not depend on the order or layout of the input.
 
-    No class is ever sorted. Counts per hash bucket show which bucket holds the last row of each
-    part, those few buckets are ranked, and the split is then a comparison with the rows found.
+    No class is ever sorted or shuffled. Once the last row of each part is known, a row's part is
+    a comparison with those few constants.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    ticket = F.struct(digest.alias("digest"), F.col(key).alias("key"))
-    place = [label, "_bucket"]
-    tickets = materialize(df.select(label, key)).select(
-        label, ticket.alias("_ticket"), F.substring(digest, 1, BUCKET_DIGITS).alias("_bucket")
-    )
-
+    ticket = _ticket(key, seed)
     *reached, whole = accumulate(shares.values())
-    in_label = Window.partitionBy(label)
-    size = F.sum("count").over(in_label)
-    before = F.sum("count").over(in_label.orderBy("_bucket")) - F.col("count")
-    ends = F.array(*(quotient(size * share, whole) - before for share in reached))
-    cut_buckets = (
-        tickets.groupBy(*place)
-        .count()
-        .withColumn("_ends", ends)
-        .where(F.exists("_ends", lambda end: end.between(1, F.col("count"))))
-    )
-
-    rank = F.row_number().over(Window.partitionBy(*place).orderBy("_ticket"))
-    last_tickets = [
-        F.max(F.when(F.col("_rank") == F.col("_ends")[cut], F.col("_ticket")))
-        for cut in range(len(reached))
-    ]
-    cuts = (
-        attach(tickets, materialize(cut_buckets), place, "inner")
-        .withColumn("_rank", rank)
-        .groupBy(label)
-        .agg(F.array(*last_tickets).alias("_cuts"))
+    tickets = materialize(df.select(label, key)).select(
+        F.col(label).cast("string").alias("label"), ticket.alias("ticket")
     )
-
+    cuts = constant(_last_tickets(tickets, reached, whole), "map<string, array<string>>")
+    own_cuts = cuts[F.col(label).cast("string")]
     *leading, final = shares
-    choices = [F.when(ticket <= F.col("_cuts")[cut], name) for cut, name in enumerate(leading)]
+    choices = [F.when(F.col("_ticket") <= own_cuts[cut], name) for cut, name in enumerate(leading)]
     return (
-        attach(df, materialize(cuts), [label])
+        df.withColumn("_ticket", ticket)
         .withColumn(output, F.coalesce(*choices, F.lit(final)))
-        .drop("_cuts")
+        .drop("_ticket")
+    )
+
+
+def _ticket(key: str, seed: int) -> Column:
+    """A row's place in the shuffled order. The key after the digest settles a collision."""
+    name = F.col(key).cast("string")
+    return F.concat(F.md5(F.concat(F.lit(f"{seed}:"), name)), name)
+
+
+def _last_tickets(
+    tickets: DataFrame, reached: Sequence[int], whole: int
+) -> dict[str, list[str | None]]:
+    """Per class, the ticket at each position ``n * reached // whole``; ``None`` for position 0.
+
+    Counts per bucket of tickets show which buckets hold those positions. Only they are ranked.
+    """
+    bucket = F.concat(F.substring("ticket", 1, BUCKET_DIGITS), "label")
+    in_class = Window.partitionBy("label")
+    before = F.sum("count").over(in_class.orderBy("bucket")) - F.col("count")
+    ranks = [quotient(F.sum("count").over(in_class) * share, whole) - before for share in reached]
+    wanted = (
+        tickets.groupBy("label", bucket.alias("bucket"))
+        .count()
+        .select("bucket", "count", F.array(*ranks).alias("ranks"))
+        .where(F.exists("ranks", lambda rank: rank.between(1, F.col("count"))))
+        .drop("count")
+    )
+    own_ranks = constant(dict(wanted.collect()), "map<string, array<bigint>>")[bucket]
+    at_cuts = [F.when(F.col("rank") == own_ranks[cut], F.col("ticket")) for cut in range(len(ranks))]
+    found = (
+        tickets.where(own_ranks.isNotNull())
+        .withColumn("rank", F.row_number().over(Window.partitionBy(bucket).orderBy("ticket")))
+        .groupBy("label")
+        .agg(F.array(*map(F.max, at_cuts)))
     )
+    return dict(found.collect())
 
 
 def split_sizes(df: DataFrame) -> DataFrame:

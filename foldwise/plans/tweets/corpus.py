@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.sentiment import SENTIMENTS, label_of, sentiment_of
+from foldwise.functions.sentiment import POLARITIES, SENTIMENTS, label_of, sentiment_of
 from foldwise.models.classifiers import class_balance
 from foldwise.operators.distribution import Distribution
 from foldwise.operators.splits import split_sizes, stratified_split
@@ -20,8 +20,11 @@ FREQUENT_ERROR = 0.0001
 
 def labelled_tweets(tweets: DataFrame) -> DataFrame:
     """``id``, ``label`` and ``text``, once per id, of the tweets that have both."""
-    usable = tweets.select("id", label_of(F.col("polarity")).alias("label"), "text").dropna()
-    return usable.dropDuplicates(["id"])
+    return (
+        tweets.where(F.col("polarity").isin(*POLARITIES) & F.col("text").isNotNull())
+        .select("id", label_of(F.col("polarity")).alias("label"), "text")
+        .dropDuplicates(["id"])
+    )
 
 
 def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

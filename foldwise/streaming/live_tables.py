@@ -11,7 +11,7 @@ from foldwise.plans.trips import features
 from foldwise.plans.trips.features import TARGET
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.schemas import TABLES
-from foldwise.streaming.runtime import start, stream_table
+from foldwise.streaming.runtime import once_per_id, start, stream_table
 from foldwise.workspace import new_folder
 
 # The dimensions that statistics are kept by, and the column behind each.
@@ -42,11 +42,8 @@ def start_trip_statistics(
 ) -> StreamingQuery:
     """Count each plausible trip once into its three groups and upsert the groups that changed."""
     table = statistics_table(trips.sparkSession, output_dir)
-    once = (
-        features.with_history_inputs(features.with_measures(features.drop_outliers(trips)))
-        .select("id", *DIMENSIONS.values(), TARGET, "speed_proxy")
-        .dropDuplicates(["id"])
-    )
+    measured = features.with_history_inputs(features.with_measures(features.drop_outliers(trips)))
+    once = once_per_id(measured.select("id", *DIMENSIONS.values(), TARGET, "speed_proxy"))
     groups = {name: F.col(column).cast("bigint") for name, column in DIMENSIONS.items()}
     writer = (
         stack_columns(once, groups, *GROUP_KEYS, keep=[TARGET, "speed_proxy"])

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from foldwise.functions.dates import period_start
 from foldwise.operators.drift import DriftBaseline
 from foldwise.plans.trips.evaluation import pair_estimates
-from foldwise.plans.trips.features import distance_km
+from foldwise.plans.trips.features import TARGET, distance_km
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.tables import load_table
-from foldwise.streaming.runtime import start, stream_table
+from foldwise.streaming.runtime import once_per_id, start, stream_table, thin_copies
 from foldwise.workspace import new_folder
 
 ALERT_MAE_SECONDS = 300
@@ -76,7 +76,8 @@ def start_error_monitor(
 ) -> StreamingQuery:
     """Match estimates with finished trips, whichever comes first, and update the daily errors."""
     table = error_table(trips.sparkSession, output_dir)
-    pairs = pair_estimates(trips, estimates).select(
+    finished = thin_copies(trips.select("id", "pickup_datetime", TARGET), ["id"])
+    pairs = pair_estimates(finished, thin_copies(estimates, ["id", "model"])).select(
         "model", F.col("pickup_datetime").cast("date").alias("pickup_date"), "residual"
     )
     writer = pairs.writeStream.foreachBatch(lambda batch, n: add_daily_errors(table, batch, n))
@@ -85,7 +86,8 @@ def start_error_monitor(
 
 def save_distance_baseline(trips: DataFrame, baseline_path: str) -> None:
     """Store the deciles and bin shares of the distances of past trips."""
-    DriftBaseline.fit(_distances(trips), WATCHED_FEATURES).save(trips.sparkSession, baseline_path)
+    baseline = DriftBaseline.fit(_distances(trips).dropDuplicates(["id"]), WATCHED_FEATURES)
+    baseline.save(trips.sparkSession, baseline_path)
 
 
 def start_drift_monitor(
@@ -96,7 +98,7 @@ def start_drift_monitor(
     table = drift_table(spark, output_dir)
     writer = (
         DriftBaseline.load(spark, baseline_path)
-        .compare(_distances(new_trips), WATCHED_FEATURES, ["pickup_date"])
+        .compare(once_per_id(_distances(new_trips)), WATCHED_FEATURES, ["pickup_date"])
         .withColumn("pickup_month", period_start(F.col("pickup_date"), "month"))
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: table.upsert(batch))
@@ -106,8 +108,7 @@ def start_drift_monitor(
 
 def _distances(trips: DataFrame) -> DataFrame:
     pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
-    measured = trips.select("id", pickup_date, distance_km().alias("distance_km"))
-    return measured.dropDuplicates(["id"])
+    return trips.select("id", pickup_date, distance_km().alias("distance_km"))
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ The jobs use no watermark, because a row counts however late it comes. Their sta
 with the ids seen, and is kept in RocksDB, on disk and spread over the shuffle partitions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,8 +15,14 @@ from foldwise.sources.files import is_file
 from foldwise.sources.schemas import TABLES
 from foldwise.sources.tables import table_path
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its own changes, and a write needs no read before it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # A backlog is worked off in batches of this many files, so that a failure repeats little.
 FILES_PER_BATCH = 1000
 
@@ -37,6 +44,26 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeated keys within each Arrow batch, ahead of a stateful ``dropDuplicates``.
+
+    On a stream Spark shuffles every copy to the task that owns its key. After this step a flood
+    of one key reaches that task as one row in every few thousand.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeated = batch.select(keys).to_pandas().duplicated()
+            yield batch.filter(pa.array(~repeated))
+
+    return stream.mapInArrow(thinned, stream.schema)
+
+
+def once_per_id(stream: DataFrame) -> DataFrame:
+    """The first row of every ``id``, over all batches and restarts."""
+    return thin_copies(stream, ["id"]).dropDuplicates(["id"])
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
 ) -> StreamingQuery:
@@ -52,12 +79,12 @@ def start(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for queries started inside, unless the session names a state store itself."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    """Apply the ``STATE_SETTINGS`` that the session leaves open to queries started inside."""
+    left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in left_open:
+            spark.conf.unset(name)

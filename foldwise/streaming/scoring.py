@@ -12,7 +12,7 @@ from foldwise.plans.trips.training import train_standard_bundle
 from foldwise.plans.tweets.bundle import SentimentBundle
 from foldwise.plans.tweets.features import load_lexicon
 from foldwise.sources.tables import load_table, read_or_empty
-from foldwise.streaming.runtime import start, stream_table
+from foldwise.streaming.runtime import once_per_id, start, stream_table
 from foldwise.workspace import new_folder
 
 TRIP_PREDICTION_COLUMNS = f"id string, pickup_date date, {PREDICTION} bigint"
@@ -30,7 +30,7 @@ def start_trip_scoring(
     scored = score_unlabelled(new_trips, ModelBundle.load(spark, model_path)).select(
         "id", F.col("pickup_datetime").cast("date").alias("pickup_date"), PREDICTION
     )
-    writer = scored.dropDuplicates(["id"]).writeStream.format("parquet")
+    writer = once_per_id(scored).writeStream.format("parquet")
     return start(spark, writer.option("path", f"{output_dir}/predictions"), output_dir, interval)
 
 
@@ -46,11 +46,8 @@ def start_tweet_scoring(
         partition = f"{output_dir}/predictions/batch_id={batch_id}"
         bundle.score(batch).write.parquet(partition, mode="overwrite")
 
-    fresh = (
-        tweets.where(F.col("text").isNotNull())
-        .select("id", label_of(F.col("polarity")).alias("label"), "text")
-        .dropDuplicates(["id"])
-    )
+    label = label_of(F.col("polarity")).alias("label")
+    fresh = once_per_id(tweets.where(F.col("text").isNotNull()).select("id", label, "text"))
     return start(spark, fresh.writeStream.foreachBatch(score_batch), output_dir, interval)
 
 

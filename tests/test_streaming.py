@@ -58,12 +58,17 @@ def assert_table_matches(table, statement, data_dir):
     assert_matches_sql(table.read().select(*columns), statement, data_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(9000, numPartitions=2).select(F.greatest("id", F.lit(8990)).alias("id"))
+    assert runtime.thin_copies(rows, ["id"]).count() == 11
+
+
 def test_trip_statistics(spark, awkward_data, tmp_path, deliver, run_with_failure):
     output = str(tmp_path / "output")
     run_with_failure(lambda n: live_tables.start_trip_statistics(deliver("trips", n), output))
     table = live_tables.statistics_table(spark, output)
     assert_table_matches(table, sql.STREAM_TRIP_HISTORY_STATE, awkward_data)
-    assert spark.conf.get(runtime.STATE_STORE_SETTING, None) is None
+    assert not runtime.STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
 def test_notice_upsert(spark, awkward_data, tmp_path, deliver, run_with_failure):
