@@ -7,18 +7,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.models import logistic
 from foldwise.models.regressors import boosted_trees, random_forest
 from foldwise.models.ridge import Ridge
+from foldwise.plans.points.logistic import fit_and_evaluate
 from foldwise.plans.sales.walk_forward import walk_forward
 from foldwise.plans.trips.backtests import retrain_backtest
 from foldwise.plans.trips.experiments import compare_regressors
 from foldwise.plans.trips.scoring import predict_durations
 from foldwise.plans.trips.training import train_duration_model
 from foldwise.plans.tweets.sentiment_job import run_sentiment_job
+from foldwise.reporting import Reports
 from foldwise.session import build_session
 from foldwise.sources.lines import read_lines
 from foldwise.sources.schemas import TWEET_CSV_ENCODING
-from foldwise.sources.tables import read_table, read_trips
+from foldwise.sources.tables import TweetCsv, read_table, read_trips
 from foldwise.sources.trip_csv import load_trip_lines
 from foldwise.sources.tweet_csv import load_tweet_lines
 
@@ -61,8 +64,22 @@ def backtest_trips(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def classify_tweets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the sentiment ensemble and export its test predictions."""
-    second_tier = args.embeddings is not None
-    run_sentiment_job(spark, args.data, args.output, second_tier, args.embeddings, args.lexicon)
+    run_sentiment_job(
+        spark,
+        args.data,
+        args.output,
+        second_tier=args.embeddings is not None,
+        embeddings_path=args.embeddings,
+        lexicon_path=args.lexicon,
+        csv_format=TweetCsv(args.header, args.encoding, args.multiline),
+    )
+
+
+def fit_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a one-feature logistic classifier by gradient descent."""
+    points = read_table(spark, args.data, "logit_points")
+    fit = fit_and_evaluate(points, args.rate, args.steps, args.threshold)
+    Reports(spark, args.output).write(fit=fit)
 
 
 def forecast_sales(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +111,13 @@ def build_parser() -> argparse.ArgumentParser:
     classify = add(classify_tweets)
     classify.add_argument("--lexicon", help="table of word lists; built-in English by default")
     classify.add_argument("--embeddings", help="table of text embeddings; adds the second tier")
+    classify.add_argument("--header", action="store_true", help="the CSV names its columns")
+    classify.add_argument("--encoding", default=TWEET_CSV_ENCODING)
+    classify.add_argument("--multiline", action="store_true", help="CSV texts have line breaks")
+    descent = add(fit_points)
+    descent.add_argument("--rate", type=float, default=logistic.RATE)
+    descent.add_argument("--steps", type=int, default=logistic.STEPS)
+    descent.add_argument("--threshold", type=float, default=logistic.THRESHOLD)
     add(forecast_sales).add_argument("--notices", required=True, help="table of announcements")
     return parser
 

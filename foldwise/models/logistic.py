@@ -3,8 +3,8 @@
 Every step needs the mean of a smooth function of ``x``, and thousands of steps would need
 thousands of scans. So the table is aggregated once into narrow cells of ``x``, each 0.4% wide,
 and a cell stands in for its rows by two points with the same count, mean and variance. That
-reproduces each gradient to about nine digits, and the number of cells depends on the orders of
-magnitude that ``x`` spans, not on the number of rows.
+reproduces each gradient to about nine digits. The number of cells does not depend on the number
+of rows: it is under 2,400 for each power of ten that ``x`` spans.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ class LogisticModel:
     w1: float
 
     def transform(self, points: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add the probability ``p``, the class ``predicted`` and, where ``y`` is 0 or 1, ``loss``."""
+        """Add the probability ``p``, the class ``predicted`` and, for a 0/1 ``y``, ``loss``."""
         p = F.col("p")
         return points.withColumn("p", sigmoid(self.w0 + self.w1 * F.col("x"))).withColumns(
             {"predicted": (p >= threshold).cast("int"), "loss": log_loss(F.col("y"), p)}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from foldwise.functions.constants import constant
 from foldwise.functions.dates import period_start
 from foldwise.functions.numeric import ceil_quotient, total
 from foldwise.operators.distribution import Distribution
+from foldwise.operators.folds import DateSpan
 from foldwise.operators.metrics import error_sizes
 from foldwise.operators.reshape import stack_columns
 from foldwise.sources.files import read_records, write_records
@@ -25,10 +27,11 @@ ERROR_ALERT_RATIO = 1.25
 class DriftBaseline:
     """Per feature, the deciles of a baseline period and the share of its values in each bin.
 
-    A value's bin is the number of edges strictly below it. Features without any baseline value
-    are left out.
+    A value's bin is the number of edges strictly below it. A feature without any baseline value
+    has no edges and is never compared.
     """
 
+    features: list[str]
     edges: dict[str, list[float]]
     shares: dict[str, list[float]]
 
@@ -47,20 +50,14 @@ class DriftBaseline:
             .groupBy("feature")
             .agg(F.array(*(size / F.sum("count") for size in sizes)))
         )
-        return cls(edges, dict(shares.collect()))
-
-    def compare(
-        self,
-        df: DataFrame,
-        features: Sequence[str],
-        by: Sequence[str],
-        threshold: float = PSI_ALERT,
-    ) -> DataFrame:
+        return cls(list(features), edges, dict(shares.collect()))
+
+    def compare(self, df: DataFrame, by: Sequence[str], threshold: float = PSI_ALERT) -> DataFrame:
         """Population Stability Index ``psi`` of each feature in each period ``by``, with ``alert``.
 
         It is a single aggregation, so ``df`` may be a stream.
         """
-        values = stack_columns(df, _doubles(features), "feature", "value", keep=by)
+        values = stack_columns(df, _doubles(self.features), "feature", "value", keep=by)
         sizes = F.array(*(F.count_if(F.col("bin") == k) for k in range(BINS)))
         counted = (
             _with_bins(values, self.edges)
@@ -89,6 +86,18 @@ class DriftBaseline:
         return cls(**read_records(spark, path)[0])
 
 
+def weekly_feature_drift(
+    df: DataFrame, time: str, features: Sequence[str], baseline_weeks: int = BASELINE_WEEKS
+) -> DataFrame:
+    """Stability of each feature in every later week, against the table's first calendar weeks."""
+    first_day = DateSpan.of(df, time).first
+    baseline_end = first_day + timedelta(weeks=baseline_weeks, days=-first_day.weekday())
+    # Comparing the column itself with a constant lets each side skip the other's files.
+    is_early = F.col(time) < F.lit(baseline_end).cast(df.schema[time].dataType)
+    later = df.where(~is_early).withColumn("week_start", period_start(F.col(time), "week"))
+    return DriftBaseline.fit(df.where(is_early), features).compare(later, ["week_start"])
+
+
 def weekly_error_drift(
     df: DataFrame,
     time: str,

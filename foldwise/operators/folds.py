@@ -22,9 +22,9 @@ class DateSpan(NamedTuple):
     last: date
 
     @classmethod
-    def of(cls, df: DataFrame, day: str) -> "DateSpan":
-        """Measure a date column; an empty table spans one arbitrary day."""
-        first, last = df.agg(F.min(day), F.max(day)).first()
+    def of(cls, df: DataFrame, time: str) -> "DateSpan":
+        """Measure a date or timestamp column; an empty table spans one arbitrary day."""
+        first, last = df.agg(F.min(time).cast("date"), F.max(time).cast("date")).first()
         return cls(first or EPOCH, last or EPOCH)
 
     def start_of_last(self, days: int) -> date:

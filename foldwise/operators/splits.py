@@ -89,7 +89,7 @@ def _last_tickets(
         .drop("count")
     )
     own_ranks = constant(dict(wanted.collect()), "map<string, array<bigint>>")[bucket]
-    at_cuts = [F.when(F.col("rank") == own_ranks[cut], F.col("ticket")) for cut in range(len(ranks))]
+    at_cuts = [F.when(F.col("rank") == own_ranks[k], F.col("ticket")) for k in range(len(ranks))]
     found = (
         tickets.where(own_ranks.isNotNull())
         .withColumn("rank", F.row_number().over(Window.partitionBy(bucket).orderBy("ticket")))

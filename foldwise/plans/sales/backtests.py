@@ -82,7 +82,8 @@ def sales_nested_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     observed, calendar = _observed_folds(spark, data_dir)
     names = {weeks: f"mean_of_{weeks}" for weeks in WEEK_SETTINGS}
     forecasts = {name: SALES.weekday_mean(weeks) for weeks, name in names.items()}
-    scored = observed.withColumns(forecasts).dropna()
+    # One layout by series serves both the weekday windows and the grouping by fold.
+    scored = observed.repartition(SALES.key).withColumns(forecasts).dropna()
     tuned = forecasting.nested_tuning(scored, SALES, calendar, names, tail=HORIZON_DAYS)
     return tuned.withColumnRenamed("best", "best_weeks")
 

@@ -1,5 +1,7 @@
 """The sales queries stated in plain DuckDB SQL, as an independent check of their results."""
 
+from foldwise.plans.trips.sql import ERROR_COLUMNS, STABILITY
+
 # The distinct rows, those with sales, the folds, and the validation rows with sales.
 WITH_SALES = """
 WITH RECURSIVE days AS (
@@ -202,3 +204,30 @@ SALES_DRIFT_TRIGGERED_REFIT = f"""{WITH_SALES}, weeks AS (
 )
 SELECT * EXCLUDE (turn) FROM replay
 """
+
+SALES_FEATURE_DRIFT = f"""{WITH_SALES}, long AS (
+    SELECT date_trunc('week', sales_date)::DATE AS period,
+        unnest(['sales', 'price']) AS feature, unnest([sales, price]) AS value
+    FROM days
+), baseline AS (
+    SELECT * FROM long WHERE value IS NOT NULL AND period < (SELECT min(period) + 56 FROM long)
+), later AS (
+    SELECT * FROM long WHERE value IS NOT NULL AND period >= (SELECT min(period) + 56 FROM long)
+), {STABILITY}
+SELECT feature, period AS week_start, n, psi, alert FROM stability
+"""
+
+SALES_ERROR_DRIFT = f"""{WITH_SALES}, scored AS (
+    SELECT category, date_trunc('week', sales_date)::DATE AS week_start,
+        sales - avg(sales) OVER ({IN_SERIES} 7 PRECEDING AND 1 PRECEDING) AS residual
+    FROM observed JOIN days USING (series_id, sales_date, sales) QUALIFY residual IS NOT NULL
+), marked AS (
+    SELECT *, week_start < min(week_start) OVER (PARTITION BY category) + 56 AS early FROM scored
+), compared AS (
+    SELECT *, avg(abs(residual)) FILTER (early) OVER (PARTITION BY category) AS baseline_mae
+    FROM marked
+)
+SELECT category, week_start, {ERROR_COLUMNS}, baseline_mae,
+    NOT early AND mae > 1.25 * baseline_mae AS alert
+FROM compared GROUP BY category, week_start, early, baseline_mae
+"""

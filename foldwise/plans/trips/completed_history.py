@@ -1,9 +1,17 @@
-"""Vendor history made only of trips that had ended when a trip began."""
+"""History and trips still under way.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+History in pickup order lets a trip see durations that were not known yet when it began. This
+module measures how often that happens and builds a vendor history in which it never does.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.plans.trips.features import TARGET, drop_outliers
+from foldwise.operators.history import Rolling, add_history
+from foldwise.operators.reshape import stack_columns
+from foldwise.plans.trips.features import RECENT_HISTORY, TARGET, drop_outliers, in_pickup_order
 from foldwise.sources.tables import load_table
 from foldwise.workspace import materialize
 
@@ -11,6 +19,26 @@ from foldwise.workspace import materialize
 EVENT_ORDER = ("vendor_id", "at", "is_end", "id")
 
 
+def ended_at() -> Column:
+    """When a trip ended, by its duration; recorded drop-off times can be an hour off."""
+    return F.col("pickup_datetime") + F.make_dt_interval(secs=F.col(TARGET))
+
+
+def history_leak_audit(trips: DataFrame) -> DataFrame:
+    """Per lag and rolling feature, how many of its ``n`` values use a trip that had not ended."""
+    ordered = in_pickup_order(trips.withColumn("ended_at", ended_at()), ["ended_at"])
+    ends = [replace(feature, column="ended_at") for feature in RECENT_HISTORY]
+    last_ends = [replace(end, statistic=F.max) if isinstance(end, Rolling) else end for end in ends]
+    history, names = add_history(ordered, last_ends), [feature.name for feature in RECENT_HISTORY]
+    leaks = F.col("known_after") >= F.col("pickup_datetime")
+    return (
+        stack_columns(history, names, "feature", "known_after", keep=["pickup_datetime"])
+        .groupBy("feature")
+        .agg(F.count("known_after").alias("n"), F.count_if(leaks).alias("leaked"))
+        .withColumn("leaked_share", F.try_divide("leaked", "n"))
+    )
+
+
 def completed_history(trips: DataFrame) -> DataFrame:
     """Per trip, the count, mean duration and last duration of its vendor's finished trips.
 
@@ -19,9 +47,8 @@ def completed_history(trips: DataFrame) -> DataFrame:
     a row with the totals of the ranges before it, so a large vendor is shared by many tasks.
     """
     pickup, duration = F.col("pickup_datetime"), F.col(TARGET)
-    ended_at = pickup + F.make_dt_interval(secs=duration)
     start = F.struct(pickup.alias("at"), F.lit(False).alias("is_end"))
-    end = F.struct(ended_at.alias("at"), F.lit(True).alias("is_end"))
+    end = F.struct(ended_at().alias("at"), F.lit(True).alias("is_end"))
     own_events = F.when(F.col("vendor_id").isNull(), F.array(start)).otherwise(F.array(start, end))
     events = materialize(
         trips.select("id", "vendor_id", "pickup_datetime", TARGET)
@@ -38,9 +65,8 @@ def completed_history(trips: DataFrame) -> DataFrame:
     )
 
     totals = {"trips": F.sum("trips"), "seconds": F.sum("seconds"), "latest": F.max("latest")}
-    earlier = (
-        Window.partitionBy("vendor_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_stretch = Window.partitionBy("vendor_id").orderBy("stretch")
+    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
     openers = (
         events.groupBy("vendor_id", "stretch")
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -64,6 +90,11 @@ def completed_history(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_history_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each lag and rolling feature draws on a trip that was still under way."""
+    return history_leak_audit(drop_outliers(load_table(spark, data_dir, "trips")))
+
+
 def trip_completed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leak-free vendor history of every plausible trip."""
     return completed_history(drop_outliers(load_table(spark, data_dir, "trips")))

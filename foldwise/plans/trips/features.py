@@ -218,6 +218,12 @@ def trip_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "pickup_datetime", "seq", "split")
 
 
+def trip_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the first and last pickup date of each side of the 80/20 split."""
+    rows = split_trips(load_table(spark, data_dir, "trips"), columns=()).rows
+    return split_spans(rows, "pickup_datetime")
+
+
 def trip_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling statistics of the ten trips before each trip, whatever their vendor."""
     ordered = in_pickup_order(drop_outliers(load_table(spark, data_dir, "trips")), [TARGET])

@@ -58,7 +58,8 @@ def merge_late_trips(late: DataFrame, table: KeyedTable) -> None:
         .select(*arrivals.columns, "merge_action", F.struct(*TRACKED).alias("before"))
     )
 
-    together = stored.unionByName(arrivals.join(stored, "id", "left_anti"), allowMissingColumns=True)
+    unseen = arrivals.join(stored, "id", "left_anti")
+    together = stored.unionByName(unseen, allowMissingColumns=True)
     came_late = F.col("before").isNull() | (F.col("merge_action") == "inserted")
     changes = (
         add_history(number_rows(together, PICKUP_ORDER), TRACKED_HISTORY)

@@ -37,13 +37,14 @@ def score_trips(trips: DataFrame, bundle: ModelBundle) -> DataFrame:
         scored = score_unlabelled(trips, bundle).dropDuplicates(["id"])
         return number_rows(scored, PICKUP_ORDER).rows.select("id", "seq", PREDICTION)
     history = features.with_history(features.in_pickup_order(trips), bundle.fill)
-    scored = _predict_seconds(features.with_calendar_features(history), bundle, ("id", "seq", TARGET))
+    table = features.with_calendar_features(history)
+    scored = _predict_seconds(table, bundle, ("id", "seq", TARGET))
     # A sort reads its input twice, so the predictions are stored before it as well as after.
     return materialize(materialize(scored).orderBy("seq")).select("id", "seq", PREDICTION, TARGET)
 
 
 def export_predictions(in_order: DataFrame, output_dir: str) -> DataFrame:
-    """Write rows that lie in ``seq`` order as CSV, report the first five, and read the files back."""
+    """Write rows that lie in ``seq`` order as CSV, report the first five, and read them back."""
     spark, path = in_order.sparkSession, f"{output_dir}/predictions"
     exported = in_order.drop("seq")
     export_csv(exported, path)

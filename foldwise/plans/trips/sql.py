@@ -178,6 +178,12 @@ FROM long a JOIN long b ON a.row_id = b.row_id AND a.place > b.place GROUP BY AL
 
 TRIP_CHRONOLOGICAL_SPLIT = f"{WITH_TRIPS} SELECT id, pickup_datetime, seq, split FROM ordered"
 
+TRIP_SPLIT_SUMMARY = f"""{WITH_TRIPS}
+SELECT split, count(*) AS n, min(pickup_datetime)::DATE AS first_date,
+    max(pickup_datetime)::DATE AS last_date
+FROM ordered GROUP BY split
+"""
+
 TRIP_FEATURE_DRIFT = f"""{WITH_TRIPS}, long AS (
     SELECT date_trunc('week', pickup_datetime)::DATE AS period,
         unnest(['distance_km', 'hour', 'passenger_count']) AS feature,
@@ -236,6 +242,22 @@ SELECT id, {BASE_COLUMNS}, gm AS global_lag1, gm AS global_lag2, gm AS global_ro
 FROM arriving
 """
 
+TRIP_HISTORY_LEAK_AUDIT = f"""{WITH_TRIPS}, recent AS (
+    SELECT seq, pickup_datetime,
+        list_reverse(list(pickup_datetime + to_seconds(trip_duration)) OVER last10) AS ends
+    FROM ordered WINDOW last10 AS (ORDER BY seq ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+), long AS (
+    SELECT seq, pickup_datetime, unnest(string_split('{RECENT_COLUMNS}', ', ')) AS feature,
+        unnest([ends[1:1], ends[2:2], ends[1:3], ends[1:5], ends]) AS used_ends,
+        unnest([1, 2, 1, 2, 3]) AS needed
+    FROM recent
+)
+SELECT feature, count(*) FILTER (seq >= needed) AS n,
+    count(*) FILTER (seq >= needed AND list_max(used_ends) >= pickup_datetime) AS leaked,
+    leaked / nullif(n, 0) AS leaked_share
+FROM long GROUP BY feature
+"""
+
 TRIP_COMPLETED_HISTORY = f"""{WITH_TRIPS}, finished AS (
     SELECT vendor_id, pickup_datetime + to_seconds(trip_duration) AS ended_at,
         count(*) AS trips, sum(trip_duration) AS seconds,

@@ -38,7 +38,7 @@ def first_tier_vote() -> Column:
     return soft_vote([F.col(model) for model in VOTERS], CLASSES)
 
 
-def judged_predictions(scores: DataFrame, labelled: DataFrame) -> DataFrame:
+def labelled_predictions(scores: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each model's ``predicted_label`` for a tweet, once, beside the tweet's true ``label``."""
     return (
         scores.where(F.col("logits").isNotNull())
@@ -139,7 +139,7 @@ def tweet_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second-tier checkpoints by validation macro-F1, with the best one marked."""
     scores, labelled = _inputs(spark, data_dir)
     candidates = holdout(scores, VAL).where(F.col("model").isin(*CHECKPOINTS))
-    return compare_models(judged_predictions(candidates, labelled), CHECKPOINTS, CLASSES)
+    return compare_models(labelled_predictions(candidates, labelled), CHECKPOINTS, CLASSES)
 
 
 def tweet_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,16 +162,16 @@ def tweet_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of every model on each held-out set."""
-    return confusion_matrix(judged_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)
+    return confusion_matrix(labelled_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)
 
 
 def tweet_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, precision, recall and F1 per class of every model on each held-out set."""
-    report = class_report(judged_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)
+    report = class_report(labelled_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)
     name = sentiment_of(F.col("label")).alias("sentiment")
     return report.select(*RUN, "label", name, *report.drop(*RUN, "label").columns)
 
 
 def tweet_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro and weighted figures of every model on each held-out set."""
-    return classification_metrics(judged_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)
+    return classification_metrics(labelled_predictions(*_inputs(spark, data_dir)), CLASSES, RUN)

@@ -14,7 +14,7 @@ WITH_SCORES = f"""{WITH_LABELLED}, scores AS (
     SELECT *, (list_position(logits, list_max(logits)) - 1)::INT AS predicted_label,
         [exp(x - list_max(logits)) FOR x IN logits] AS odds, [x / list_sum(odds) FOR x IN odds] AS p
     FROM (SELECT DISTINCT * FROM tweet_scores WHERE logits IS NOT NULL)
-), judged AS (
+), paired AS (
     SELECT * FROM scores JOIN labelled USING (id)
 ), classes AS (
     SELECT model, holdout, k::INT AS label,
@@ -24,7 +24,7 @@ WITH_SCORES = f"""{WITH_LABELLED}, scores AS (
         coalesce(hits / nullif(n_predicted, 0), 0) AS class_precision,
         coalesce(hits / nullif(support, 0), 0) AS class_recall,
         coalesce(2 * hits / nullif(support + n_predicted, 0), 0) AS f1
-    FROM (SELECT model, holdout, label AS truth, predicted_label, unnest(range(3)) k FROM judged)
+    FROM (SELECT model, holdout, label AS truth, predicted_label, unnest(range(3)) k FROM paired)
     GROUP BY model, holdout, k
 ), metrics AS (
     SELECT model, holdout, sum(support)::BIGINT AS n, sum(hits) / n AS accuracy,
@@ -53,7 +53,7 @@ WITH_VOTES = f"""{WITH_SCORES}, votes AS (
 )"""
 
 WITH_BLENDS = f"""{WITH_VOTES}, complete AS (
-    SELECT * FROM judged WHERE model IN ('lr', 'svm', 'gbm', 'epoch1', 'epoch2', 'epoch3', 'epoch4')
+    SELECT * FROM paired WHERE model IN ('lr', 'svm', 'gbm', 'epoch1', 'epoch2', 'epoch3', 'epoch4')
     QUALIFY count(*) OVER (PARTITION BY id, holdout) = 7
 ), top_checkpoints AS (
     SELECT model, {MACRO_F1} AS macro_f1
@@ -171,7 +171,7 @@ SELECT model, holdout, (cell // 3)::INT AS label, (cell % 3)::INT AS predicted_l
     count(*) FILTER (cell = own_cell) AS n
 FROM (
     SELECT model, holdout, label * 3 + predicted_label AS own_cell, unnest(range(9)) AS cell
-    FROM judged
+    FROM paired
 )
 GROUP BY model, holdout, cell
 """

@@ -59,13 +59,12 @@ class KeyedTable:
         else:
             merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
         stage = f"{self._staging}/{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         merged.hint("rebalance", self.partition).write.parquet(stage)
         self._publish(stage)
         self._discard(stage)
 
     def recover(self) -> None:
-        """Finish an upsert that stopped midway. Call it before reading rows in order to change them."""
+        """Finish an upsert that stopped midway. Call it before reading rows to change them."""
         for stage in children(self.spark, self._staging):
             marker = f"{stage}/_PUBLISHED"
             if is_complete(self.spark, stage) and not exists(self.spark, marker):

@@ -1,6 +1,7 @@
 """Reading Parquet or CSV inputs into their declared schemas, and storing result tables."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,22 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
 
 
+@dataclass(frozen=True)
+class TweetCsv:
+    """How tweet CSV files are written.
+
+    Without a ``header`` fields are taken by position. ``multiline`` allows line breaks inside
+    quotes, at the price that each file is read by a single task.
+    """
+
+    header: bool = False
+    encoding: str = schemas.TWEET_CSV_ENCODING
+    multiline: bool = False
+
+    def reader_options(self) -> dict[str, bool | str]:
+        return {"header": self.header, "encoding": self.encoding, "multiLine": self.multiline}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the standard table ``name`` lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -39,10 +56,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
+def store_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write a Parquet table, replacing an earlier one, and return it as read back."""
-    df.write.parquet(path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+    rows = df if partition is None else df.hint("rebalance", partition)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition)
+    return read_or_empty(df.sparkSession, path, df.schema)
 
 
 def conform(df: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -68,27 +88,15 @@ def read_trips(spark: SparkSession, path: str, need_duration: bool = True) -> Da
     return conform(df, schemas.TRIPS, optional)
 
 
-def read_tweets(
-    spark: SparkSession,
-    path: str,
-    header: bool = False,
-    encoding: str = schemas.TWEET_CSV_ENCODING,
-) -> DataFrame:
+def read_tweets(spark: SparkSession, path: str, csv_format: TweetCsv = TweetCsv()) -> DataFrame:
     """Read tweets from a Parquet table, or from CSV if the path ends like a CSV file.
 
-    CSV fields are taken by position, or by name if ``header`` is set. Every record must lie on
-    one line and parse cleanly; ``sources.tweet_csv`` loads files that do not.
+    Every CSV record must parse cleanly; ``sources.tweet_csv`` loads files that do not.
     """
     if _is_csv(path):
-        fields = ", ".join(f"{name} string" for name in schemas.TWEET_CSV_COLUMNS)
-        df = spark.read.csv(
-            path,
-            schema=None if header else fields,
-            header=header,
-            encoding=encoding,
-            escape='"',
-            mode="FAILFAST",
-        )
+        df = spark.read.csv(path, escape='"', mode="FAILFAST", **csv_format.reader_options())
+        if not csv_format.header:
+            df = df.withColumnsRenamed(dict(zip(df.columns, schemas.TWEET_CSV_COLUMNS)))
     else:
         df = spark.read.parquet(path)
     return conform(df, schemas.TWEETS, optional=("tweet_date", "tweet_query", "tweet_user"))

@@ -98,7 +98,7 @@ def start_drift_monitor(
     table = drift_table(spark, output_dir)
     writer = (
         DriftBaseline.load(spark, baseline_path)
-        .compare(once_per_id(_distances(new_trips)), WATCHED_FEATURES, ["pickup_date"])
+        .compare(once_per_id(_distances(new_trips)), ["pickup_date"])
         .withColumn("pickup_month", period_start(F.col("pickup_date"), "month"))
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: table.upsert(batch))

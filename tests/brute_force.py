@@ -25,7 +25,8 @@ def expand(text: str | None, kinds: Kinds) -> tuple[str, int, int]:
     rest = "".join(kinds["contraction"].get(run, run) for run in runs)
     pieces, position, emoji = [], 0, 0
     while position < len(rest):
-        found = max((e for e in kinds["emoji"] if rest.startswith(e, position)), key=len, default="")
+        starting_here = [term for term in kinds["emoji"] if rest.startswith(term, position)]
+        found = max(starting_here, key=len, default="")
         pieces.append(f" {kinds['emoji'][found]} " if found else rest[position])
         position += len(found) or 1
         emoji += bool(found)

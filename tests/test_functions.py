@@ -68,7 +68,8 @@ def test_weighted_mean_skips_nulls(spark):
 
 def test_softmax_survives_huge_logits_and_argmax_takes_the_first_tie(evaluate):
     logits = F.array(*doubles(-900, 900, 900))
-    assert evaluate(probability.softmax(logits, 3), probability.argmax(logits)) == [[0, 0.5, 0.5], 1]
+    assert evaluate(probability.softmax(logits, 3)) == [[0, 0.5, 0.5]]
+    assert evaluate(probability.argmax(logits)) == [1]
 
 
 def test_sigmoid_and_softplus_at_the_extremes(evaluate):

@@ -1,4 +1,5 @@
 import random
+from operator import itemgetter
 
 import pandas as pd
 import pytest
@@ -76,7 +77,7 @@ def test_worked_example(spark):
 
 
 def test_a_validation_duration_reaches_only_later_trips(spark):
-    trips = sorted(random_trips(random.Random(2), 50), key=lambda t: (t["pickup_datetime"], t["id"]))
+    trips = sorted(random_trips(random.Random(2), 50), key=itemgetter(*features.PICKUP_ORDER))
     altered = [*trips[:45], trips[45] | {"trip_duration": 7000}, *trips[46:]]
     (before, fill), (after, same_fill) = (
         features.build_feature_table(table(spark, "trips", rows)) for rows in (trips, altered)

@@ -141,7 +141,8 @@ def test_clusters_find_separate_places_and_reload(spark, tmp_path):
 
 def test_batch_model_never_sees_null_vectors(spark):
     rows = spark.createDataFrame([([1.0, 2.0],), (None,), ([3.0, 5.0],)], "v array<float>")
-    logits = batch_logits(F.col("v"), lambda: lambda batch: batch @ np.array([[1, 0, 1], [0, 1, 1]]))
+    weights = np.array([[1, 0, 1], [0, 1, 1]])
+    logits = batch_logits(F.col("v"), lambda: lambda batch: batch @ weights)
     for layout in (rows, rows.coalesce(1)):
         assert [row[0] for row in layout.select(logits).collect()] == [[1, 2, 3], None, [3, 5, 8]]
 
@@ -157,7 +158,7 @@ def labelled_vectors(spark, labels, flipped=0.0):
     return spark.createDataFrame(rows, ["id", "label", "features"])
 
 
-@pytest.mark.parametrize("method", [Logistic(), CalibratedSvm(), BoostedTrees(max_rounds=10)], ids=repr)
+@pytest.mark.parametrize("method", [Logistic(), CalibratedSvm(), BoostedTrees(max_rounds=10)])
 def test_label_absent_from_training_gets_no_probability(spark, method):
     train, val = labelled_vectors(spark, [0] * 90 + [2] * 30), labelled_vectors(spark, [0, 1, 2])
     classifier = Classifier.fit(method, TrainingSet.of(train, val), classes=3)
@@ -177,7 +178,7 @@ def test_single_training_label_is_always_predicted(spark):
 def test_logistic_regression_minimises_the_balanced_penalised_loss(spark):
     train = labelled_vectors(spark, [0] * 150 + [1] * 30 + [2] * 60, flipped=0.4)
     model = Logistic(c=0.5).fit(TrainingSet.of(train, train.limit(0))).model
-    labels, x = map(np.array, zip(*((row.label, row.features.toArray()) for row in train.collect())))
+    _, labels, x = map(np.array, zip(*train.collect()))
     weights = model.coefficientMatrix.toArray()
     odds = np.exp(x @ weights.T + model.interceptVector.toArray())
     error = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[labels]

@@ -25,7 +25,7 @@ def plan(df) -> str:
 def test_salted_join_equals_broadcast_join(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(600).withColumn("key", key)
-    lookup = spark.createDataFrame([(0, "hot"), (None, "null"), (4, "rare")], "key long, name string")
+    lookup = spark.createDataFrame([(0, "hot"), (None, "null"), (4, "rare")], ["key", "name"])
     salted = attach(rows, lookup, ["key"], how, max_broadcast_bytes=0)
     assert "_salt" in plan(salted)
     assert_same_rows(frame(salted), frame(attach(rows, lookup, ["key"], how)))
@@ -119,7 +119,7 @@ def test_scaler_handles_constant_and_empty_features_and_reloads(spark, tmp_path)
 def test_stability_index_is_zero_until_the_values_move(spark):
     baseline = spark.range(100).select(F.col("id").alias("x"), F.lit("same").alias("period"))
     moved = baseline.select(F.col("x") + 50, F.lit("moved"))
-    result = DriftBaseline.fit(baseline, ["x"]).compare(baseline.union(moved), ["x"], ["period"])
+    result = DriftBaseline.fit(baseline, ["x"]).compare(baseline.union(moved), ["period"])
     periods = {row.period: row for row in result.collect()}
     assert (periods["same"].psi, periods["same"].alert, periods["moved"].alert) == (0, False, True)
 

@@ -115,10 +115,12 @@ def test_bootstrap_bounds_lie_near_the_exact_quantiles(spark, awkward_data):
         if len(residuals) < 20:
             continue
         row = rows.pop(series_id)
-        assert (row.n_residuals, row.forecast) == pytest.approx((len(residuals), 7 * sales[-7:].mean()))
+        assert row.n_residuals == len(residuals)
+        assert row.forecast == pytest.approx(7 * sales[-7:].mean())
         one_draw = np.bincount(residuals - residuals.min()) / len(residuals)
         seven_draws = np.polynomial.polynomial.polypow(one_draw, 7).cumsum()
-        exact = row.forecast + 7 * residuals.min() + seven_draws.searchsorted([0.02, 0.08, 0.92, 0.98])
+        lowest = row.forecast + 7 * residuals.min()
+        exact = lowest + seven_draws.searchsorted([0.02, 0.08, 0.92, 0.98])
         assert exact[0] <= row.lower_bound <= exact[1] and exact[2] <= row.upper_bound <= exact[3]
     assert result and not rows
 
@@ -127,4 +129,4 @@ def test_a_rerun_replaces_development_and_holdout(spark, tmp_path):
     for days in (60, 40):
         rows = table(spark, "daily_sales", [sale(1, day, 1.0) for day in range(days)] * 2)
         stored = folds.reserve_holdout(rows, FIRST_SALES_DAY + timedelta(days - 28), str(tmp_path))
-    assert {name: rows.count() for name, rows in stored.items()} == {"development": 12, "holdout": 28}
+    assert (stored["development"].count(), stored["holdout"].count()) == (12, 28)

@@ -12,7 +12,7 @@ from foldwise.sources import schemas
 from foldwise.sources.exports import export_csv, read_export
 from foldwise.sources.keyed_table import KeyedTable
 from foldwise.sources.lines import read_lines
-from foldwise.sources.tables import MissingColumnsError, read_trips, read_tweets
+from foldwise.sources.tables import MissingColumnsError, TweetCsv, read_trips, read_tweets
 from foldwise.sources.trip_csv import load_trip_lines, trip_csv_load
 from foldwise.sources.tweet_csv import load_tweet_lines, tweet_csv_load
 from tests.tables import AWKWARD_TEXTS, read_rows, table, to_arrow, trip
@@ -66,7 +66,7 @@ def numbered(file_name, column, lines, start=1):
 def test_trip_lines_are_loaded_or_quarantined(spark, tmp_path):
     lines = numbered("a.csv", "raw_line", [HEADER, *TRIP_LINES])
     lines += numbered("no_header.csv", "raw_line", ["x,2024-03-14 09:05:00"], start=2)
-    lines += numbered("open_quote.csv", "raw_line", ['id,"pickup_datetime', "x,2024-03-14 09:05:00"])
+    lines += numbered("quote.csv", "raw_line", ['id,"pickup_datetime', "x,2024-03-14 09:05:00"])
     result = load_trip_lines(table(spark, "trip_csv_lines", lines), str(tmp_path))
     rows = result.orderBy("file_name", "line_no").collect()
 
@@ -156,11 +156,14 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 def test_tweet_csv_by_position_or_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'"4","7","d","q","u","caf\xe9, ""so"" \\"\n')
-    (tmp_path / "b.csv").write_text("text,id,polarity\n😀,8,0\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text('text,id,polarity\n"😀\n!",8,0\n', encoding="utf-8")
+    (tmp_path / "c.csv").write_text("4,7,d,q,u\n")
     by_position = read_tweets(spark, str(tmp_path / "a.csv"))
     assert by_position.collect() == [(7, 4, "d", "q", "u", 'café, "so" \\')]
-    by_header = read_tweets(spark, str(tmp_path / "b.csv"), header=True, encoding="UTF-8")
-    assert by_header.collect() == [(8, 0, "😀")]
+    named = TweetCsv(header=True, encoding="UTF-8", multiline=True)
+    assert read_tweets(spark, str(tmp_path / "b.csv"), named).collect() == [(8, 0, "😀\n!")]
+    with pytest.raises(MissingColumnsError, match="'text'"):
+        read_tweets(spark, str(tmp_path / "c.csv"))
 
 
 def test_exports_read_back_unchanged(spark, tmp_path):

@@ -81,7 +81,8 @@ def test_oversized_lexicon_is_refused(spark):
 
 
 def test_rewritten_corpus(spark, data_dir):
-    kinds, tweets = brute_force.by_kind(read_rows(data_dir, "lexicon")), read_rows(data_dir, "tweets")
+    kinds = brute_force.by_kind(read_rows(data_dir, "lexicon"))
+    tweets = read_rows(data_dir, "tweets")
     assert sorted(features.tweet_clean_text(spark, data_dir).collect()) == sorted(
         (tweet["id"], brute_force.clean(tweet["text"], kinds)) for tweet in tweets
     )
@@ -92,7 +93,8 @@ def test_rewritten_corpus(spark, data_dir):
 
 def test_vocabulary_and_weights(spark, data_dir):
     tweets = brute_force.labelled(read_rows(data_dir, "tweets"))
-    train = [tweets[key][1] for key, split in brute_force.splits(tweets).items() if split == "train"]
+    splits = brute_force.splits(tweets)
+    train = [text for key, (_, text) in tweets.items() if splits[key] == "train"]
     vocabulary = frame(features.tweet_vocabulary(spark, data_dir))
     expected = pd.DataFrame(brute_force.vocabulary(train), columns=vocabulary.columns)
     assert_same_rows(vocabulary, expected)

@@ -134,7 +134,8 @@ def test_ridge_predictions_equal_the_closed_form(spark, awkward_data):
     y = run_sql(sql.TRIP_FEATURE_TABLE, awkward_data).to_pandas().set_index("id").trip_duration
     train, val = (scaled.loc[scaled.split == name, BASE_FEATURES] for name in ("train", "val"))
     weights = np.linalg.solve(train.T @ train + np.eye(10), train.T @ y[train.index])
-    predicted = dict(experiments.trip_ridge(spark, awkward_data).select("id", "predicted").collect())
+    result = experiments.trip_ridge(spark, awkward_data)
+    predicted = {row.id: row.predicted for row in result.collect()}
     assert predicted == pytest.approx((val @ weights + y[train.index].mean()).to_dict(), rel=1e-9)
 
 
@@ -201,7 +202,7 @@ def test_every_point_gets_its_nearest_centre(spark, small_data, expected):
 
 
 @pytest.mark.parametrize("late_positions", [[0], [30, 31], [59], []])
-def test_late_merge_is_right_when_stopped_and_repeated(spark, tmp_path, monkeypatch, late_positions):
+def test_late_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch, late_positions):
     durations = [row["trip_duration"] for row in random_trips(random.Random(3), 60)]
     rows = [
         trip(f"t{n}", 3000 * n, duration, store_and_fwd_flag="Y" if n in late_positions else "N")

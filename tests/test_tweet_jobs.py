@@ -47,14 +47,17 @@ def test_text_classifiers_beat_the_commonest_label(spark, medium_data, query):
 def test_embedding_classifier_leaves_out_tweets_without_a_vector(spark, medium_data):
     scored = frame(classifiers.tweet_embedding_classifier(spark, medium_data))
     splits, vectors = split_by_id(medium_data), read_rows(medium_data, "tweet_embeddings")
-    expected = [v["id"] for v in vectors if v["embedding"] and splits.get(v["id"]) in ("val", "test")]
+    embedded = {vector["id"] for vector in vectors if vector["embedding"] is not None}
+    expected = [key for key, split in splits.items() if split != "train" and key in embedded]
     assert sorted(scored.id) == sorted(expected)
     assert_sound_predictions(scored)
 
 
 def test_two_tier_job_exports_every_test_tweet_unchanged(spark, tmp_path):
     rng = random.Random(1)
-    tweets = [t | {"text": f"{t['text']} {rng.choice(AWKWARD_TEXTS[:8])}"} for t in random_tweets(rng, 300)]
+    tweets = random_tweets(rng, 300)
+    for tweet in tweets:
+        tweet["text"] += " " + rng.choice(AWKWARD_TEXTS[:8])
     vectors = [
         {"id": t["id"], "embedding": [rng.gauss(t["polarity"], 1) for _ in range(16)]}
         for t in tweets[::2]
@@ -88,12 +91,12 @@ def test_other_test_tweets_influence_no_prediction(spark, tmp_path):
     kept, *others = (key for key, split in splits.items() if split == "test")
 
     def run(name, rewritten):
-        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
-            csv.writer(file).writerows(
-                [t["polarity"], t["id"], "", "", "", "new words" if t["id"] in rewritten else t["text"]]
-                for t in tweets
-            )
-        result = run_sentiment_job(spark, file.name, str(tmp_path / name), methods={"lr": Logistic()})
+        output = str(tmp_path / name)
+        with open(f"{output}.csv", "w", newline="") as file:
+            for tweet in tweets:
+                text = "new words" if tweet["id"] in rewritten else tweet["text"]
+                csv.writer(file).writerow([tweet["polarity"], tweet["id"], "", "", "", text])
+        result = run_sentiment_job(spark, file.name, output, methods={"logistic": Logistic()})
         return result.where(f"id = {kept}").first()
 
     assert run("before", ()) == run("after", others)
@@ -105,7 +108,8 @@ def test_second_tier_needs_embeddings(spark, small_data, tmp_path):
 
 
 def test_calibration_fits_on_val_and_applies_to_test(spark, awkward_data, tmp_path):
-    table, labelled = load_table(spark, awkward_data, "tweet_scores"), load_labelled(spark, awkward_data)
+    table = load_table(spark, awkward_data, "tweet_scores")
+    labelled = load_labelled(spark, awkward_data)
     result = frame(scores.calibrate_margins(table, labelled, "svm", str(tmp_path)).sort("id"))
     fitted = frame(Reports(spark, str(tmp_path)).read("sigmoids").sort("label"))
 
@@ -113,7 +117,7 @@ def test_calibration_fits_on_val_and_applies_to_test(spark, awkward_data, tmp_pa
         return 1 / (1 + np.exp(-(np.array(margins) * fitted.a.values + fitted.b.values)))
 
     tweets = brute_force.labelled(read_rows(awkward_data, "tweets"))
-    own = [r for r in read_rows(awkward_data, "tweet_scores") if r["model"] == "svm" and r["logits"]]
+    own = table.where("model = 'svm' AND logits IS NOT NULL").collect()
     val = {r["id"]: r["logits"] for r in own if r["holdout"] == "val" and r["id"] in tweets}
     test = dict(sorted((r["id"], r["logits"]) for r in own if r["holdout"] == "test"))
     member = np.eye(3)[[tweets[key][0] for key in val]]
@@ -128,5 +132,6 @@ def test_calibration_fits_on_val_and_applies_to_test(spark, awkward_data, tmp_pa
 
 
 def test_calibration_without_fitting_rows_gives_no_rows(spark, awkward_data, tmp_path):
-    table, labelled = load_table(spark, awkward_data, "tweet_scores"), load_labelled(spark, awkward_data)
+    table = load_table(spark, awkward_data, "tweet_scores")
+    labelled = load_labelled(spark, awkward_data)
     assert scores.calibrate_margins(table, labelled.limit(0), "svm", str(tmp_path)).isEmpty()
