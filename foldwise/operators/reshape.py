@@ -1,4 +1,4 @@
-"""Stacking tables and columns, so that one aggregation can score many runs."""
+"""Changing the shape of tables, mostly so that one aggregation can serve many runs."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -24,3 +24,9 @@ def stack_columns(
         values = {column: F.col(column) for column in values}
     entries = [F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items()]
     return df.select(*keep, F.inline(F.array(*entries)))
+
+
+def with_all_keys(summary: DataFrame, key: str, expected: Iterable[str | int]) -> DataFrame:
+    """A small grouped result with one row per ``expected`` key; absent groups hold nulls."""
+    one_row = summary.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.explode(F.lit(list(expected))).alias(key)).join(summary, key, "left")

@@ -17,14 +17,20 @@ MAX_ROWS_PER_FIT_TASK = 1_000_000
 
 
 def map_concurrently(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    function: Callable[[Item], Result],
+    items: Iterable[Item],
+    cached_rows: int = 0,
 ) -> list[Result]:
     """Call ``function`` on every item from its own thread and return the results in order.
 
-    An iterative fit leaves executors idle between its many short stages; independent fits
-    fill each other's gaps. The threads inherit the caller's job group and tags.
+    An iterative fit leaves executors idle between its many short stages; independent fits fill
+    each other's gaps. If each call keeps ``cached_rows`` rows in memory, only as many run at once
+    as the cluster can hold. The threads inherit the caller's job group and tags.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    capacity = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_FIT_TASK
+    at_once = max(1, min(MAX_CONCURRENT_JOBS, capacity // max(cached_rows, 1)))
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [future.result() for future in futures]
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from foldwise.functions.sentiment import POLARITIES, SENTIMENTS, label_of, sentiment_of
 from foldwise.models.classifiers import class_balance
 from foldwise.operators.distribution import Distribution
+from foldwise.operators.reshape import with_all_keys
+from foldwise.operators.sketches import distinct_counts, frequent_items
 from foldwise.operators.splits import split_sizes, stratified_split
-from foldwise.operators.terms import distinct_ngram_counts, frequent_ngrams, top_words
+from foldwise.operators.terms import LONGEST_NGRAM, ngrams, top_words
 from foldwise.reporting import Reports
 from foldwise.sources.tables import load_table
 from foldwise.workspace import materialize, new_folder
@@ -18,13 +20,15 @@ FREQUENT_SHARE = 0.001
 FREQUENT_ERROR = 0.0001
 
 
+def usable_rows(tweets: DataFrame) -> DataFrame:
+    """``id``, ``label`` and ``text`` of the rows that have both a label and a text."""
+    usable = tweets.where(F.col("polarity").isin(*POLARITIES) & F.col("text").isNotNull())
+    return usable.select("id", label_of(F.col("polarity")).alias("label"), "text")
+
+
 def labelled_tweets(tweets: DataFrame) -> DataFrame:
-    """``id``, ``label`` and ``text``, once per id, of the tweets that have both."""
-    return (
-        tweets.where(F.col("polarity").isin(*POLARITIES) & F.col("text").isNotNull())
-        .select("id", label_of(F.col("polarity")).alias("label"), "text")
-        .dropDuplicates(["id"])
-    )
+    """The usable rows, once per id."""
+    return usable_rows(tweets).dropDuplicates(["id"])
 
 
 def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +42,9 @@ def sentiment_balance(labelled: DataFrame) -> DataFrame:
     return class_balance(labelled).select("label", name, "n", "share", "class_weight")
 
 
-def length_histogram(labelled: DataFrame) -> DataFrame:
-    """Text lengths, in code points, in 40 equal bins per class."""
-    return Distribution.of(labelled, F.length("text"), ["label"]).histogram(LENGTH_BINS)
+def length_histogram(measured: DataFrame) -> DataFrame:
+    """The tweets' ``char_count`` in 40 equal bins per class."""
+    return Distribution.of(measured, F.col("char_count"), ["label"]).histogram(LENGTH_BINS)
 
 
 def polar_top_words(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -56,7 +60,10 @@ def tweet_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of tweet length in each class."""
-    return length_histogram(load_labelled(spark, data_dir))
+    usable = usable_rows(load_table(spark, data_dir, "tweets"))
+    # Measuring before de-duplicating keeps the texts out of the shuffle.
+    lengths = usable.select("id", "label", F.length("text").alias("char_count"))
+    return length_histogram(lengths.dropDuplicates(["id"]))
 
 
 def tweet_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +80,13 @@ def tweet_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and phrases that make up a thousandth of a class, with sketched counts."""
-    labelled = load_labelled(spark, data_dir)
-    frequent = frequent_ngrams(labelled, "text", "label", FREQUENT_SHARE, FREQUENT_ERROR)
-    return frequent.withColumnRenamed("total", "label_total")
+    terms = ngrams(load_labelled(spark, data_dir), "text", keep=["label"])
+    frequent = frequent_items(terms, "term", ["label"], FREQUENT_SHARE, FREQUENT_ERROR)
+    return frequent.withColumnRenamed("n", "label_total")
 
 
 def tweet_approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many distinct 1-, 2- and 3-grams there are, for sizing the vocabulary cap."""
-    return distinct_ngram_counts(load_labelled(spark, data_dir), "text")
+    terms = ngrams(load_labelled(spark, data_dir), "text")
+    counts = distinct_counts(terms, "term", ["ngram_size"]).withColumnRenamed("n", "occurrences")
+    return with_all_keys(counts, "ngram_size", range(1, LONGEST_NGRAM + 1)).fillna(0)

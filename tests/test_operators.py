@@ -11,6 +11,7 @@ from foldwise.operators.folds import DateSpan, FoldCalendar
 from foldwise.operators.joins import attach
 from foldwise.operators.profiling import correlations
 from foldwise.operators.scaling import Scaler
+from foldwise.operators.sketches import approximate_percentiles
 from foldwise.operators.splits import audit_split, part, stratified_split
 from foldwise.plans.trips.profile import trip_approx_quantiles
 from tests.compare import assert_same_rows, frame
@@ -64,6 +65,12 @@ def test_sketched_percentiles_lie_near_their_positions(spark, medium_data):
         assert ((first <= last) & (first - slack <= wanted) & (wanted <= last + slack)).all()
 
 
+def test_percentile_sketch_keeps_its_bound_far_beyond_its_size(spark):
+    result = approximate_percentiles(spark.range(3_000_000), "id", [], range(1, 100)).collect()
+    assert len(result) == 99
+    assert all(abs(row.value - row.pct * row.n / 100) < 0.001 * row.n for row in result)
+
+
 def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
     rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, None, 0.1), (None, 9.0, 7.0)]
     df = spark.createDataFrame(rows, "a double, b double, c double")

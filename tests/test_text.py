@@ -6,7 +6,8 @@ import pytest
 
 from foldwise.functions.text import STYLE_MEASURES
 from foldwise.operators.cleaning import clean_text, expand_contractions_and_emoji
-from foldwise.operators.terms import frequent_ngrams
+from foldwise.operators.sketches import frequent_items
+from foldwise.operators.terms import ngrams
 from foldwise.operators.tfidf import Vocabulary
 from foldwise.plans.tweets import corpus, features
 from foldwise.plans.tweets.sql import TWEET_STYLE_FEATURES
@@ -173,8 +174,8 @@ def test_frequent_ngrams(spark, data_dir):
 
 
 def test_frequent_ngrams_keep_their_bounds_when_the_sketch_overflows(spark, medium_data):
-    labelled = corpus.load_labelled(spark, medium_data)
-    result = frequent_ngrams(labelled, "text", "label", min_share=0.01, error=0.002).collect()
+    terms = ngrams(corpus.load_labelled(spark, medium_data), "text", keep=["label"])
+    result = frequent_items(terms, "term", ["label"], min_share=0.01, error=0.002).collect()
     assert_frequent(result, term_counts(medium_data), share=0.01, error=0.002)
 
 
