@@ -1,4 +1,4 @@
-"""Arithmetic that keeps nulls and does not overflow."""
+"""Arithmetic that keeps nulls, and stays exact where results depend on it."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -23,6 +23,20 @@ def ceil_quotient(dividend: Column, divisor: int) -> Column:
     return quotient(dividend + (divisor - 1), divisor)
 
 
+def varies(value: Column) -> Column:
+    """Aggregate: whether the non-null values are not all equal; null if there are none.
+
+    A variance cannot tell, since merging partial results can leave a constant's just above 0.
+    """
+    return F.min(value) < F.max(value)
+
+
+def mean_and_deviation(value: Column) -> tuple[Column, Column]:
+    """Aggregates: mean and population deviation, which for a constant are exactly it and 0."""
+    mean = F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+    return mean, F.stddev_pop(value) * varies(value).cast("int")
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to ``[low, high]``. Unlike ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import total
+from foldwise.functions.numeric import total, varies
 
 
 def error_sizes(error: Column) -> list[Column]:
@@ -30,7 +30,7 @@ def regression_metrics(
     when the actual values are all equal.
     """
     error = F.col(actual).cast("double") - F.col(predicted)
-    r2 = 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
+    r2 = F.when(varies(F.col(actual)), 1 - F.avg(error * error) / F.var_pop(actual))
     return df.where(error.isNotNull()).groupBy(*by).agg(*error_sizes(error), r2.alias("r2"))
 
 

@@ -66,12 +66,14 @@ def store_table(df: DataFrame, path: str, partition: str | None = None) -> DataF
 
 
 def conform(df: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Select and cast the schema's columns by name. Only ``optional`` ones may be absent."""
+    """Select and cast the schema's columns by name, NaN as null. Some may be ``optional``."""
     missing = [name for name in schema.names if name not in df.columns and name not in optional]
     if missing:
         raise MissingColumnsError(f"Input lacks the columns {missing}; it has {df.columns}")
     present = [field for field in schema if field.name in df.columns]
-    return df.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    typed = df.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    doubles = [name for name, kind in typed.dtypes if kind == "double"]
+    return typed.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
 def read_trips(spark: SparkSession, path: str, need_duration: bool = True) -> DataFrame:

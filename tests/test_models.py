@@ -118,6 +118,12 @@ def test_sigmoids_reach_the_optimum(spark):
     assert fitted[3].a == 0 and without_rows == (0, 0)
 
 
+def test_constant_margin_has_no_slope_however_it_is_partitioned(spark):
+    columns = {"problem": F.lit(0), "margin": F.lit(1.0), "is_member": F.col("id") < 9}
+    [fitted] = fit_sigmoids(spark.range(98, numPartitions=2).withColumns(columns), 1)
+    assert fitted.a == 0
+
+
 def test_quantile_lines_follow_a_widening_spread(spark):
     rng = np.random.default_rng(4)
     x = rng.uniform(1, 3, 20_000)

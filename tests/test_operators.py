@@ -78,6 +78,14 @@ def test_correlation_uses_complete_pairs_and_is_null_for_a_constant(spark):
     assert [(row.n, row.r) for row in result] == [(2, pytest.approx(1)), (3, None)]
 
 
+def test_a_constant_stays_constant_when_partial_variances_are_merged(spark):
+    # (1 / 49) * 49 is not 1, so merging partitions of 49 rows leaves a variance just above 0.
+    rows = spark.range(98, numPartitions=2).withColumn("one", F.lit(1.0))
+    assert correlations(rows, [("id", "one")]).first().r is None
+    assert metrics.regression_metrics(rows, "one", "id").first().r2 is None
+    assert Scaler.fit(rows, ["one"]) == Scaler({"one": 1}, {"one": 0})
+
+
 def test_stratified_split_is_exact_and_independent_of_layout(spark):
     label = F.when(F.col("id") < 1, 0).when(F.col("id") < 4, 1).otherwise(2)
     rows = spark.range(200_004).withColumn("label", label)

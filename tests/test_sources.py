@@ -15,7 +15,7 @@ from foldwise.sources.lines import read_lines
 from foldwise.sources.tables import MissingColumnsError, TweetCsv, read_trips, read_tweets
 from foldwise.sources.trip_csv import load_trip_lines, trip_csv_load
 from foldwise.sources.tweet_csv import load_tweet_lines, tweet_csv_load
-from tests.tables import AWKWARD_TEXTS, read_rows, table, to_arrow, trip
+from tests.tables import AWKWARD_TEXTS, read_rows, table, to_arrow, trip, write_table
 
 HEADER = ",pickup_datetime,id,passenger_count,pickup_latitude,id"
 TRIP_LINES = {
@@ -144,6 +144,11 @@ def test_trip_csv_is_read_by_header_name(spark, tmp_path, index):
     assert read_trips(spark, path).collect() == table(spark, "trips", trips).collect()
 
 
+def test_nan_is_read_as_a_missing_value(spark, tmp_path):
+    path = write_table(tmp_path, "trips", [trip("a", 0, 100, pickup_latitude=float("nan"))])
+    assert read_trips(spark, path).first().pickup_latitude is None
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     path = str(tmp_path / "trips")
     table(spark, "new_trips", [trip("a", 0, None)]).write.parquet(path)
