@@ -66,7 +66,8 @@ WITH_BLENDS = f"""{WITH_VOTES}, complete AS (
     FROM (
         SELECT id, holdout, text, label, votes.p AS one, complete.p AS two,
             unnest(range(21))::INT AS step
-        FROM complete JOIN votes USING (id) WHERE model = (SELECT min(model) FROM top_checkpoints)
+        FROM complete JOIN votes USING (id)
+        WHERE model = (SELECT coalesce(min(model), 'epoch1') FROM top_checkpoints)
     )
 ), tried AS (
     SELECT step, alpha, count(*) AS n, {MACRO_F1} AS macro_f1

@@ -13,7 +13,7 @@ from foldwise.models.classifiers import Classifier, Logistic, TrainingSet
 from foldwise.models.clusters import LocationClusters
 from foldwise.models.moments import Moments
 from foldwise.models.quantiles import fit_quantiles
-from foldwise.models.regressors import boosted_trees, predict
+from foldwise.models.regressors import boosted_trees, feature_importances, predict
 from foldwise.models.ridge import Ridge
 from foldwise.models.svm import CalibratedSvm
 from foldwise.plans.points.logistic import fit_and_evaluate, logistic_fit_job
@@ -72,6 +72,16 @@ def test_trees_accept_nulls_and_do_not_depend_on_layout(spark):
     assert (scored["first"] - scored.y).abs().mean() < 10
 
 
+def test_importances_are_shares_of_the_error_removed(spark):
+    a, b = np.repeat([-1.0, 1.0], 20), np.tile([-1.0, 1.0], 20)
+    rows = from_columns(spark, a=a, b=b, idle=0.0, y=3 * a + b)
+    model = boosted_trees(trees=4, depth=1, subsample=1.0).fit(rows, ["a", "b", "idle"], "y")
+    # The first stump removes the variance of 3a, which is 9; the others work on that of b.
+    by_b = 1 - predict(model, rows).agg(F.var_pop(F.col("y") - F.col("predicted"))).first()[0]
+    shares = dict(feature_importances(spark, model, ["a", "b", "idle"]).collect())
+    assert shares == pytest.approx({"a": 9 / (9 + by_b), "b": by_b / (9 + by_b), "idle": 0})
+
+
 def test_gradient_descent_on_two_hundred_seeded_points(spark):
     rng = np.random.RandomState(42)
     x = 2 * rng.standard_normal(200)

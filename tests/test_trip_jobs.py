@@ -23,14 +23,24 @@ from tests.tables import random_trips, read_rows, table, to_arrow, trip, write_t
 
 
 @pytest.fixture(scope="module")
-def trips(spark, small_data):
-    return load_table(spark, small_data, "trips")
+def data_dir(awkward_data, tmp_path_factory):
+    """The awkward trips, less two that would outweigh all others: 5,000 km, and 2 h for 1 km."""
+    folder = tmp_path_factory.mktemp("trips")
+    for name in ("trips", "new_trips"):
+        rows = read_rows(awkward_data, name)
+        write_table(folder, name, (r for r in rows if r["id"] not in ("nowhere", "limit7200")))
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
-def expected(small_data):
+def trips(spark, data_dir):
+    return load_table(spark, data_dir, "trips")
+
+
+@pytest.fixture(scope="module")
+def expected(data_dir):
     """The feature table by id."""
-    return run_sql(sql.TRIP_FEATURE_TABLE, small_data).to_pandas().set_index("id")
+    return run_sql(sql.TRIP_FEATURE_TABLE, data_dir).to_pandas().set_index("id")
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +51,8 @@ def mean_error(expected):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, small_data, tmp_path_factory):
-    path, source = str(tmp_path_factory.mktemp("bundle")), table_path(small_data, "trips")
+def trained(spark, data_dir, tmp_path_factory):
+    path, source = str(tmp_path_factory.mktemp("bundle")), table_path(data_dir, "trips")
     return path, frame(train_duration_model(spark, source, path, boosted_trees(trees=8)))
 
 
@@ -75,8 +85,8 @@ def test_bundle_without_a_mean_falls_back_on_800_seconds(spark, trained, tmp_pat
     assert ModelBundle.load(spark, str(tmp_path)).fill.mean_duration == 800
 
 
-def test_unlabelled_csv_is_scored_and_exported_in_order(spark, small_data, trained, tmp_path):
-    rows = read_rows(small_data, "new_trips")
+def test_unlabelled_csv_is_scored_and_exported_in_order(spark, data_dir, trained, tmp_path):
+    rows = read_rows(data_dir, "new_trips")
     rows.append(trip("blank", 0, None, vendor_id=None, pickup_latitude=None))
     source = str(tmp_path / "new.csv")
     to_arrow("new_trips", rows).to_pandas(integer_object_nulls=True).to_csv(source)
@@ -85,7 +95,7 @@ def test_unlabelled_csv_is_scored_and_exported_in_order(spark, small_data, train
     assert list(scored.id) == ids_in_pickup_order(rows)
     assert list(scored.seq) == list(range(len(scored)))
     pd.testing.assert_frame_equal(exported(tmp_path), scored.drop(columns="seq"))
-    both = run_sql(sql.TRIP_UNLABELLED_FEATURES, small_data).to_pandas().merge(scored)
+    both = run_sql(sql.TRIP_UNLABELLED_FEATURES, data_dir).to_pandas().merge(scored)
     assert both.distance_km.rank().corr(both.trip_duration_predicted.rank()) > 0.7
 
 
@@ -171,8 +181,8 @@ def test_cross_validation_trains_on_earlier_blocks(trips, expected, mean_error,
     assert (errors.mae < 0.8 * mean_error).all()
 
 
-def test_monthly_retraining_beats_the_mean(spark, small_data, expected, mean_error):
-    scored = frame(backtests.trip_retrain_backtest(spark, small_data))
+def test_monthly_retraining_beats_the_mean(spark, data_dir, expected, mean_error):
+    scored = frame(backtests.trip_retrain_backtest(spark, data_dir))
     for (month, n_train), _ in scored.groupby(["month_start", "n_train"]):
         assert month.day == 1 and n_train + (scored.month_start >= month).sum() == len(expected)
     assert (scored.trip_duration - scored.predicted).abs().mean() < 0.8 * mean_error
@@ -188,8 +198,8 @@ def test_weekly_retraining_never_sees_the_week_it_scores(spark, tmp_path):
     ]
 
 
-def test_every_point_gets_its_nearest_centre(spark, small_data, expected):
-    points = frame(locations.trip_location_clusters(spark, small_data))
+def test_every_point_gets_its_nearest_centre(spark, data_dir, expected):
+    points = frame(locations.trip_location_clusters(spark, data_dir))
     centres = points[["cluster_id", "centre_latitude", "centre_longitude"]].drop_duplicates()
     centres = centres.sort_values("cluster_id").set_index("cluster_id")
     assert list(centres.index) == list(range(10))

@@ -37,9 +37,11 @@ def split_by_id(data_dir):
         classifiers.tweet_boosted_classifier,
     ],
 )
-def test_text_classifiers_beat_the_commonest_label(spark, medium_data, query):
-    scored = frame(query(spark, medium_data))
-    held_out = [item for item in split_by_id(medium_data).items() if item[1] != "train"]
+@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
+def test_text_classifiers_beat_the_commonest_label(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    scored = frame(query(spark, data_dir))
+    held_out = [item for item in split_by_id(data_dir).items() if item[1] != "train"]
     assert sorted(zip(scored.id, scored.split)) == sorted(held_out)
     assert_sound_predictions(scored)
 
@@ -102,6 +104,15 @@ def test_other_test_tweets_influence_no_prediction(spark, tmp_path):
     assert run("before", ()) == run("after", others)
 
 
+def test_second_tier_falls_back_on_the_first_when_no_tweet_is_embedded(spark, tmp_path):
+    tweets = write_table(tmp_path, "tweets", random_tweets(random.Random(3), 60))
+    no_vectors = write_table(tmp_path, "tweet_embeddings", [])
+    methods = {"logistic": Logistic()}
+    result = run_sentiment_job(spark, tweets, str(tmp_path), True, no_vectors, methods=methods)
+    assert_sound_predictions(frame(result))
+    assert Reports(spark, str(tmp_path)).read("blend").first().alpha == 0
+
+
 def test_second_tier_needs_embeddings(spark, small_data, tmp_path):
     with pytest.raises(ValueError, match="embeddings"):
         run_sentiment_job(spark, table_path(small_data, "tweets"), str(tmp_path), second_tier=True)
