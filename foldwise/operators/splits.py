@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.constants import constant
 from foldwise.functions.numeric import quotient
 from foldwise.operators.joins import attach
-from foldwise.operators.ordering import Ordered
+from foldwise.operators.ordering import Ordered, number_rows
 from foldwise.workspace import materialize
 
 TRAIN, VAL, TEST = "train", "val", "test"
@@ -25,13 +25,33 @@ def part(df: DataFrame, *splits: str) -> DataFrame:
     return df.where(F.col("split").isin(*splits))
 
 
-def chronological_split(ordered: Ordered, train_percent: int = TRAIN_PERCENT) -> Ordered:
+def split_ordered(ordered: Ordered, train_percent: int = TRAIN_PERCENT) -> Ordered:
     """Add ``split``: the first ``train_percent`` of the rows, rounded down, train; the rest val."""
     train_rows = ordered.count * train_percent // 100
     split = F.when(F.col("seq") < train_rows, TRAIN).otherwise(VAL)
     return ordered.transform(lambda rows: rows.withColumn("split", split))
 
 
+def chronological_split(
+    stored: DataFrame, time: str, key: str, train_percent: int = TRAIN_PERCENT
+) -> DataFrame:
+    """The split that :func:`split_ordered` gives by ``time`` and ``key``, without a full sort.
+
+    Counts per day show which day holds the cut, and only that day's rows are numbered.
+    """
+    day = F.col(time).cast("date")
+    sizes = dict(stored.groupBy(day).count().collect())
+    position = sum(sizes.values()) * train_percent // 100
+    for candidate, size in sorted(sizes.items()):
+        if position < size:
+            that_day = number_rows(stored.where(day == candidate).select(time, key), [time, key])
+            first_val = that_day.rows.where(F.col("seq") == position).select(F.struct(time, key))
+            is_train = F.struct(time, key) < materialize(first_val).scalar()
+            return stored.withColumn("split", F.when(is_train, TRAIN).otherwise(VAL))
+        position -= size
+    return stored.withColumn("split", F.lit(TRAIN))
+
+
 def stratified_split(
     df: DataFrame,
     shares: Mapping[str, int] | Mapping[int, int] = STRATIFIED_SHARES,

@@ -69,7 +69,7 @@ def reserve_holdout(
     daily_sales: DataFrame, holdout_start: date, output_dir: str
 ) -> dict[str, DataFrame]:
     """Write the distinct rows as the tables ``development`` and ``holdout``, replacing both."""
-    days = materialize(daily_sales.dropDuplicates(list(ROW_KEY)))
+    days = daily_sales.dropDuplicates(list(ROW_KEY))
     is_held_out = F.col(SALES.day) >= holdout_start
     tables = {"development": days.where(~is_held_out), "holdout": days.where(is_held_out)}
     stored = map_concurrently(

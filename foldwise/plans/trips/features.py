@@ -11,11 +11,11 @@ from foldwise.functions.geo import haversine_km
 from foldwise.operators.history import Expanding, HistoryFeature, Lag, Rolling, add_history
 from foldwise.operators.ordering import Ordered, number_rows
 from foldwise.operators.scaling import Scaler
-from foldwise.operators.splits import TRAIN, chronological_split, part, split_spans
+from foldwise.operators.splits import TRAIN, chronological_split, part, split_ordered, split_spans
 from foldwise.reporting import Reports
 from foldwise.sources.files import write_records
 from foldwise.sources.tables import load_table, store_table
-from foldwise.workspace import new_folder
+from foldwise.workspace import materialize, new_folder
 
 TARGET = "trip_duration"
 PICKUP_ORDER = ("pickup_datetime", "id")
@@ -29,7 +29,9 @@ DEFAULT_MEAN_DURATION = 800.0
 
 # The base features that cannot be worked out again from the pickup time.
 MEASURES = ("vendor_id", "passenger_count", "distance_km", "store_flag")
+MODEL_INPUTS = (*MEASURES, TARGET)
 
+# The model's features, in the order in which it reads them.
 BASE_FEATURES = (
     "vendor_id",
     "passenger_count",
@@ -139,15 +141,20 @@ def with_history_inputs(trips: DataFrame) -> DataFrame:
     )
 
 
-def in_pickup_order(trips: DataFrame, columns: Sequence[str] = (*MEASURES, TARGET)) -> Ordered:
-    """Raw trips once per id, numbered by pickup time and id, carrying only ``columns`` besides."""
-    narrow = with_measures(trips).select(*PICKUP_ORDER, *columns)
-    return number_rows(narrow.dropDuplicates(["id"]), PICKUP_ORDER)
+def distinct_trips(trips: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Raw trips once per id, carrying only the pickup time and ``columns`` besides."""
+    return with_measures(trips).select("id", "pickup_datetime", *columns).dropDuplicates(["id"])
 
 
-def split_trips(trips: DataFrame, columns: Sequence[str] = (*MEASURES, TARGET)) -> Ordered:
-    """Plausible trips in pickup order; the first 80% train and the rest validate."""
-    return chronological_split(in_pickup_order(drop_outliers(trips), columns))
+def in_pickup_order(trips: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> Ordered:
+    """The distinct trips, numbered by pickup time and id."""
+    return number_rows(distinct_trips(trips, columns), PICKUP_ORDER)
+
+
+def split_trips(trips: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """The stored, distinct, plausible trips; the earliest 80% train and the rest validate."""
+    stored = materialize(distinct_trips(drop_outliers(trips), columns))
+    return chronological_split(stored, *PICKUP_ORDER)
 
 
 def with_history(
@@ -177,7 +184,7 @@ def with_fallback_history(trips: DataFrame, mean_duration: float) -> DataFrame:
 
 def build_feature_table(trips: DataFrame) -> tuple[DataFrame, FillValues]:
     """Split raw trips and add all twenty features, filled from the training trips only."""
-    ordered = split_trips(trips)
+    ordered = split_ordered(in_pickup_order(drop_outliers(trips)))
     fill = FillValues.measure(part(ordered.rows, TRAIN))
     table = with_calendar_features(with_history(ordered, fill))
     return table.select("id", "pickup_datetime", "split", *ALL_FEATURES, TARGET), fill
@@ -192,7 +199,7 @@ def store_feature_table(trips: DataFrame, output_dir: str) -> DataFrame:
 
 def standardise_trips(trips: DataFrame, output_dir: str) -> DataFrame:
     """Standardise the base features by the training trips, and save the scaler."""
-    table = with_calendar_features(split_trips(trips).rows)
+    table = with_calendar_features(split_trips(trips))
     scaler = Scaler.fit(part(table, TRAIN), BASE_FEATURES)
     scaler.save(trips.sparkSession, f"{output_dir}/scaler")
     return scaler.transform(table).select("id", "split", *BASE_FEATURES)
@@ -212,7 +219,8 @@ def trip_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plausible trip's place in time order and its side of the 80/20 split."""
-    rows = split_trips(load_table(spark, data_dir, "trips"), columns=()).rows
+    trips = drop_outliers(load_table(spark, data_dir, "trips"))
+    rows = split_ordered(in_pickup_order(trips, columns=())).rows
     reports = Reports(spark, new_folder(spark, "trip-split"))
     reports.write(splits=split_spans(rows, "pickup_datetime"))
     return rows.select("id", "pickup_datetime", "seq", "split")
@@ -220,7 +228,7 @@ def trip_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the first and last pickup date of each side of the 80/20 split."""
-    rows = split_trips(load_table(spark, data_dir, "trips"), columns=()).rows
+    rows = split_trips(load_table(spark, data_dir, "trips"), columns=())
     return split_spans(rows, "pickup_datetime")
 
 
@@ -248,7 +256,7 @@ def trip_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_unlabelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twenty features for trips without a duration, filled from the training mean."""
-    train = part(split_trips(load_table(spark, data_dir, "trips"), [TARGET]).rows, TRAIN)
+    train = part(split_trips(load_table(spark, data_dir, "trips"), [TARGET]), TRAIN)
     mean_duration = train.agg(F.avg(TARGET)).first()[0] or DEFAULT_MEAN_DURATION
     new_trips = with_base_features(load_table(spark, data_dir, "new_trips"))
     return with_fallback_history(new_trips, mean_duration).select("id", *ALL_FEATURES)
