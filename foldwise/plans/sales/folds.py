@@ -72,10 +72,11 @@ def reserve_holdout(
     days = daily_sales.dropDuplicates(list(ROW_KEY))
     is_held_out = F.col(SALES.day) >= holdout_start
     tables = {"development": days.where(~is_held_out), "holdout": days.where(is_held_out)}
-    stored = map_concurrently(
-        days.sparkSession, lambda name: store_table(tables[name], f"{output_dir}/{name}"), tables
-    )
-    return dict(zip(tables, stored))
+
+    def store(name: str) -> DataFrame:
+        return store_table(tables[name], f"{output_dir}/{name}", mode="overwrite")
+
+    return dict(zip(tables, map_concurrently(days.sparkSession, store, tables)))
 
 
 def sales_rolling_folds(spark: SparkSession, data_dir: str) -> DataFrame:

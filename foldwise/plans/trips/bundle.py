@@ -18,8 +18,8 @@ class ModelBundle:
     fill: FillValues
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write ``model`` and ``settings`` under ``path``, replacing an earlier bundle."""
-        self.model.write().overwrite().save(f"{path}/model")
+        """Write ``model`` and ``settings`` under ``path``, which must not hold a bundle yet."""
+        self.model.save(f"{path}/model")
         settings = FEATURE_LISTS | {"features": self.features} | asdict(self.fill)
         write_records(spark, [settings], f"{path}/settings")
 

@@ -44,11 +44,15 @@ def score_trips(trips: DataFrame, bundle: ModelBundle) -> DataFrame:
 
 
 def export_predictions(in_order: DataFrame, output_dir: str) -> DataFrame:
-    """Write rows that lie in ``seq`` order as CSV, report the first five, and read them back."""
+    """Write rows that lie in ``seq`` order as CSV, report the first five, and read them back.
+
+    The export is a published snapshot, so a rerun replaces it.
+    """
     spark, path = in_order.sparkSession, f"{output_dir}/predictions"
     exported = in_order.drop("seq")
-    export_csv(exported, path)
-    Reports(spark, output_dir).write(preview=in_order.where(F.col("seq") < PREVIEW_ROWS))
+    export_csv(exported, path, mode="overwrite")
+    preview = in_order.where(F.col("seq") < PREVIEW_ROWS)
+    Reports(spark, output_dir, mode="overwrite").write(preview=preview)
     return read_export(spark, path, exported.schema)
 
 
@@ -62,7 +66,8 @@ def predict_durations(
     bundle = ModelBundle.load(spark, model_path)
     scored = score_trips(read_trips(spark, trips_path, need_duration=False), bundle)
     if TARGET in scored.columns:
-        Reports(spark, output_dir).write(errors=regression_metrics(scored, TARGET, PREDICTION))
+        errors = regression_metrics(scored, TARGET, PREDICTION)
+        Reports(spark, output_dir, mode="overwrite").write(errors=errors)
     export_predictions(scored, output_dir)
     return scored
 

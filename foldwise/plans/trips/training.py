@@ -44,6 +44,8 @@ def train_duration_model(
     The predictions come from the bundle as loaded back, which must agree with the fitted one.
     """
     trips = read_trips(spark, trips_path)
+    reports = Reports(spark, model_path)
+    reports.write(outliers=outlier_audit(trips))
     fitted, table = fit_bundle(trips, regressor)
     fitted.save(spark, model_path)
     saved = ModelBundle.load(spark, model_path)
@@ -52,8 +54,7 @@ def train_duration_model(
     scored = materialize(both.select("id", TARGET, "predicted", "as_fitted"))
     if not scored.where(F.col("predicted") != F.col("as_fitted")).isEmpty():
         raise RuntimeError(f"The bundle saved at {model_path} predicts differently once loaded")
-    Reports(spark, model_path).write(
-        outliers=outlier_audit(trips),
+    reports.write(
         splits=split_spans(table, "pickup_datetime"),
         validation=regression_metrics(scored, TARGET, "predicted"),
     )

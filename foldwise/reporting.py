@@ -18,16 +18,17 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Reports:
-    """Named reports under ``<output_dir>/reports``. Writing a name again replaces that report."""
+    """Named reports under ``<output_dir>/reports``; tables are written in Spark's save ``mode``."""
 
     spark: SparkSession
     output_dir: str
+    mode: str = "errorifexists"
 
     def write(self, **tables: DataFrame) -> None:
         """Compute and store each table under its keyword."""
 
         def write_one(name: str) -> None:
-            tables[name].write.json(self._path(name), mode="overwrite", ignoreNullFields=False)
+            tables[name].write.json(self._path(name), self.mode, ignoreNullFields=False)
             self._log(name)
 
         map_concurrently(self.spark, write_one, tables)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 
 def write_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], path: str) -> None:
-    """Write a few records, such as model settings, as JSON lines; replaces earlier ones."""
+    """Write a few records, such as model settings, as JSON lines."""
     text = "\n".join(json.dumps(record, default=str) for record in records)
     one_row = spark.range(1 if records else 0, numPartitions=1)
-    one_row.select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
+    one_row.select(F.lit(text).alias("value")).write.text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> list[dict[str, Any]]:
@@ -39,9 +39,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has finished."""
-    return exists(spark, f"{path}/_SUCCESS")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

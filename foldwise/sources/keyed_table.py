@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.sources.files import children, exists, hadoop_path, is_complete
-from foldwise.sources.tables import read_or_empty
+from foldwise.sources.files import children, exists, hadoop_path, touch
+from foldwise.sources.tables import read_or_empty, store_table
 from foldwise.workspace import materialize
 
+# Marker files of a stage: it is whole, and a later writer has published it.
+STAGED, PUBLISHED = "_STAGED", "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -37,8 +40,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that does not exist yet."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
-        balanced.write.parquet(self.path, partitionBy=self.partition)
+        store_table(rows.select(*self.schema.names), self.path, self.partition)
 
     def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Insert or replace rows by key, rewriting only the partitions that they fall in.
@@ -60,17 +62,17 @@ class KeyedTable:
             merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
         stage = f"{self._staging}/{uuid.uuid4().hex}"
         merged.hint("rebalance", self.partition).write.parquet(stage)
+        touch(self.spark, f"{stage}/{STAGED}")
         self._publish(stage)
         self._discard(stage)
 
     def recover(self) -> None:
         """Finish an upsert that stopped midway. Call it before reading rows to change them."""
         for stage in children(self.spark, self._staging):
-            marker = f"{stage}/_PUBLISHED"
-            if is_complete(self.spark, stage) and not exists(self.spark, marker):
+            is_whole = exists(self.spark, f"{stage}/{STAGED}")
+            if is_whole and not exists(self.spark, f"{stage}/{PUBLISHED}"):
                 self._publish(stage)
-                file_system, location = hadoop_path(self.spark, marker)
-                file_system.create(location).close()
+                touch(self.spark, f"{stage}/{PUBLISHED}")
 
     @property
     def _staging(self) -> str:
@@ -83,6 +85,6 @@ class KeyedTable:
 
     def _discard(self, stage: str) -> None:
         """Remove the stage this upsert made, its marker first so that no half of it looks whole."""
-        for path in (f"{stage}/_SUCCESS", stage):
+        for path in (f"{stage}/{STAGED}", stage):
             file_system, location = hadoop_path(self.spark, path)
             file_system.delete(location, True)

@@ -56,12 +56,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def store_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return it as read back."""
+def store_table(
+    df: DataFrame, path: str, partition: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write a Parquet table and return it as read back."""
     # Rebalancing gathers a small partition into one file and splits a large one over tasks.
     rows = df if partition is None else df.hint("rebalance", partition)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition)
+    rows.write.parquet(path, mode, partitionBy=partition)
     return read_or_empty(df.sparkSession, path, df.schema)
 
 

@@ -75,12 +75,13 @@ def test_nothing_learned_on_or_after_a_day_changes_its_forecast(spark, tmp_path,
         for n in range(60)
     ]
 
-    before, after = (
-        frame(job(table(spark, "daily_sales", s), table(spark, "sales_notices", n), str(tmp_path)))
-        for s, n in ((rows, notices[1:]), (altered, notices))
-    )
-    before, after = (own[own.sales_date <= today].drop(columns="sales") for own in (before, after))
-    assert_same_rows(before, after)
+    def forecasts_until_today(name, sales, announced):
+        inputs = table(spark, "daily_sales", sales), table(spark, "sales_notices", announced)
+        forecasts = frame(job(*inputs, str(tmp_path / name)))
+        return forecasts[forecasts.sales_date <= today].drop(columns="sales")
+
+    before = forecasts_until_today("before", rows, notices[1:])
+    assert_same_rows(forecasts_until_today("after", altered, notices), before)
     assert np.isfinite(before[before.series_id == 50].iloc[0, -1])
 
 

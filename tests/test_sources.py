@@ -86,11 +86,12 @@ def test_tweet_lines_are_loaded_or_quarantined(spark, tmp_path):
     rows = load_tweet_lines(lines, str(tmp_path)).orderBy("line_no").collect()
 
     assert [row.status for row in rows] == list(TWEET_LINES.values())
-    assert rows[0][3:] == (7, 2, "positive", None, "q", "u", ' café, "so" \\ \x85')
+    assert rows[0][3:] == (7, 4, 2, "positive", None, "q", "u", ' café, "so" \\ \x85')
     assert rows[1].text == 'x"' * 20_000
     assert {value for row in rows[2:] for value in row[3:]} == {None}
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).orderBy("line_no")
     assert [bytes(row.raw_bytes) for row in quarantine.collect()] == list(TWEET_LINES)[2:]
+    assert read_tweets(spark, str(tmp_path / "loaded")).count() == 2
     loaded = Reports(spark, str(tmp_path)).read("line_status").where("status = 'ok'")
     assert dict(loaded.select("sentiment", "count").collect()) == {"negative": 1, "positive": 1}
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from foldwise.models.regressors import boosted_trees, random_forest
 from foldwise.models.ridge import Ridge
@@ -79,8 +80,13 @@ def test_training_saves_a_bundle_made_from_training_trips(spark, trained, expect
     assert settings["mean_speed"] == pytest.approx((train.distance_km / train.trip_duration).mean())
 
 
+def test_training_never_replaces_a_saved_bundle(spark, data_dir, trained):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        train_duration_model(spark, table_path(data_dir, "trips"), trained[0])
+
+
 def test_bundle_without_a_mean_falls_back_on_800_seconds(spark, trained, tmp_path):
-    ModelBundle.load(spark, trained[0]).save(spark, str(tmp_path))
+    ModelBundle.load(spark, trained[0]).model.save(str(tmp_path / "model"))
     write_records(spark, [{"features": ALL_FEATURES}], str(tmp_path / "settings"))
     assert ModelBundle.load(spark, str(tmp_path)).fill.mean_duration == 800
 
