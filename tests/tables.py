@@ -116,11 +116,12 @@ def random_trips(rng: random.Random, count: int) -> list[Record]:
 
 
 def random_tweets(rng: random.Random, count: int) -> list[Record]:
-    """Each tweet has one word that gives its class away, among words that do not."""
+    """Each tweet has one word that gives its class away, or in one case in 20 misleads."""
     tweets = []
     for number in range(count):
         label = rng.choices(range(3), [3, 1, 3])[0]
-        words = [rng.choice(CUE_WORDS[label]), *(f"w{c}x" for c in rng.choices("abcdefghij", k=4))]
+        cues = CUE_WORDS[label - (number % 20 == 19)]
+        words = [rng.choice(cues), *(f"w{c}x" for c in rng.choices("abcdefghij", k=4))]
         rng.shuffle(words)
         tweets.append({"id": number, "polarity": 2 * label, "text": " ".join(words)})
     return tweets

@@ -119,6 +119,13 @@ def test_vocabulary_cap_breaks_ties_by_code_point(spark, tmp_path, max_terms):
     assert_same_rows(frame(loaded.terms), pd.DataFrame(expected, columns=loaded.terms.columns))
 
 
+def test_a_tweets_weights_do_not_depend_on_its_neighbours_in_any_digit(spark, medium_data):
+    tweets = corpus.load_labelled(spark, medium_data)
+    vocabulary = Vocabulary.fit(tweets, "text")
+    alone = vocabulary.weights(tweets.where("label = 0"), "text")
+    assert alone.exceptAll(vocabulary.weights(tweets, "text")).count() == 0
+
+
 def test_feature_matrix(spark, data_dir):
     kinds = brute_force.by_kind(read_rows(data_dir, "lexicon"))
     tweets = brute_force.labelled(read_rows(data_dir, "tweets"))
