@@ -1,5 +1,6 @@
 """Reproducible train, validation and test splits, and an audit for splits that leak."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -16,8 +17,6 @@ TRAIN, VAL, TEST = "train", "val", "test"
 TRAIN_PERCENT = 80
 STRATIFIED_SHARES = {TRAIN: 70, VAL: 15, TEST: 15}
 SEED = 42
-# Four hex digits cut every class into 65,536 equally likely buckets.
-BUCKET_DIGITS = 4
 
 
 def part(df: DataFrame, *splits: str) -> DataFrame:
@@ -96,8 +95,10 @@ def _last_tickets(
     """Per class, the ticket at each position ``n * reached // whole``; ``None`` for position 0.
 
     Counts per bucket of tickets show which buckets hold those positions. Only they are ranked.
+    Tickets are uniform, so both the buckets and their rows number about the root of the row count.
     """
-    bucket = F.concat(F.substring("ticket", 1, BUCKET_DIGITS), "label")
+    hex_digits = len(f"{math.isqrt(tickets.count()):x}")
+    bucket = F.concat(F.substring("ticket", 1, hex_digits), "label")
     in_class = Window.partitionBy("label")
     before = F.sum("count").over(in_class.orderBy("bucket")) - F.col("count")
     ranks = [quotient(F.sum("count").over(in_class) * share, whole) - before for share in reached]

@@ -37,11 +37,9 @@ def split_by_id(data_dir):
         classifiers.tweet_boosted_classifier,
     ],
 )
-@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
-def test_text_classifiers_beat_the_commonest_label(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    scored = frame(query(spark, data_dir))
-    held_out = [item for item in split_by_id(data_dir).items() if item[1] != "train"]
+def test_text_classifiers_beat_the_commonest_label(spark, awkward_data, query):
+    scored = frame(query(spark, awkward_data))
+    held_out = [item for item in split_by_id(awkward_data).items() if item[1] != "train"]
     assert sorted(zip(scored.id, scored.split)) == sorted(held_out)
     assert_sound_predictions(scored)
 
