@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from foldwise.sources.files import is_file
 from foldwise.sources.schemas import TABLES
 from foldwise.sources.tables import table_path
+from foldwise.workspace import is_local
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,9 +81,13 @@ def start(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the ``STATE_SETTINGS`` that the session leaves open to queries started inside."""
-    left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens stores of its own, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
     for name in left_open:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

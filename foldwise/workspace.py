@@ -13,6 +13,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints go there.
 
@@ -23,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="foldwise-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
