@@ -51,3 +51,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()

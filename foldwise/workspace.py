@@ -1,13 +1,12 @@
 """The shared folder in which jobs keep intermediate results, so that they survive executor loss."""
 
-import atexit
-import shutil
-import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -21,17 +20,16 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints go there.
 
-    A local session without the setting gets a temporary folder that lasts as long as the
-    process. A cluster must name a folder that all its executors can reach.
+    A session without the setting gets a new folder in its warehouse, which all executors share
+    too. That folder lasts as long as the application.
     """
     context = spark.sparkContext
     with _setup_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if folder is None:
-            if not is_local(spark):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="foldwise-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        folder = (
+            spark.conf.get(CHECKPOINT_SETTING, None)
+            or context.getCheckpointDir()
+            or _new_warehouse_folder(spark)
+        )
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -46,3 +44,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder as Parquet, and return it as read back.
+
+    Unlike a checkpoint the result is compact and later reads skip the columns and rows that they
+    do not need, but it keeps neither partitions nor row order.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _new_warehouse_folder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    file_system, location = hadoop_path(spark, f"{warehouse}/foldwise-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return location.toString()
