@@ -43,6 +43,9 @@ class SparseRows:
             np.concatenate([none, *(part.values for part in parts)]),
         )
 
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Each row's product with a weight vector."""
         filled = np.diff(self.offsets) > 0

@@ -1,17 +1,18 @@
 """Grading documents by an ordinal model of their hashed text, and selecting the good ones."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.arrays import list_array, text_batches
+from foldwise.llm.arrays import list_array, offsets_of, text_batches
 from foldwise.llm.corpus import texts, without
 from foldwise.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
-from foldwise.llm.text_features import hashed_features
+from foldwise.llm.text_features import hashed_features, size_feature
 from foldwise.sources.files import read_records, write_records
 from foldwise.workspace import stash
 
@@ -20,10 +21,10 @@ JUNK, TOXIC, CLEAN = range(3)
 WIDTH = 1 << 20
 MAX_TRAINING_DOCS = 20_000
 MAX_TRAINING_ENTRIES = 8_000_000
-PENALTY = 1.0
-# A feature is left out unless it goes with the grade by this many standard errors. Beyond that it
-# is penalised less and less, up to the second value.
-EVIDENCE = (2.0, 5.0)
+PENALTY = 20.0
+# A feature is left out unless it sets some grade apart by this many standard errors. Beyond that
+# it is penalised less and less, up to the second value.
+EVIDENCE = (2.0, 12.0)
 FEATURE_BATCH_BYTES = 2 << 20
 
 
@@ -88,7 +89,7 @@ def fit_quality_model(
     sample = texts(docs).join(F.broadcast(chosen), "doc_id")
     parts, grades = _fetch(stash(_featurize(sample, width), "rated-features"), max_entries)
 
-    scales = _evidence(parts, grades, width)
+    scales = _feature_scales(parts, grades, width)
     features = np.flatnonzero(scales)
     rows = SparseRows.stack([part.where(scales[part.features] > 0) for part in parts])
     scaled = SparseRows(
@@ -181,17 +182,26 @@ def _fetch(stored: DataFrame, max_entries: int) -> tuple[list[SparseRows], np.nd
     return parts, table["grade"].to_numpy()
 
 
-def _evidence(parts: list[SparseRows], grades: np.ndarray, width: int) -> np.ndarray:
-    """The scale of each feature: how far its link with the grade exceeds what chance gives."""
-    if len(set(grades)) < 2:
-        return np.zeros(width)
-    standard = (grades - grades.mean()) / grades.std()
+def _feature_scales(parts: list[SparseRows], grades: np.ndarray, width: int) -> np.ndarray:
+    """How far beyond chance each feature tells some grade from those above it."""
+    evidence = np.zeros(width)
+    for grade in np.unique(grades)[:-1]:
+        contrast = _standard_errors(parts, grades >= grade, grades > grade, width)
+        evidence = np.maximum(evidence, contrast)
+    # Size says nothing by itself, but it offsets the stems that a long text has by chance.
+    evidence[size_feature(width)] = np.mean(EVIDENCE)
+    return np.clip(evidence, *EVIDENCE) - EVIDENCE[0]
+
+
+def _standard_errors(
+    parts: list[SparseRows], among: np.ndarray, marked: np.ndarray, width: int
+) -> np.ndarray:
+    """By how many standard errors each feature differs between the marked rows and the others."""
+    standard = among * (marked - marked[among].mean()) / marked[among].std()
     together, sums, squares = np.zeros((3, width))
-    for part in parts:
-        own, standard = np.split(standard, [len(part.offsets) - 1])
-        together += part.column_sums(own, width)
-        sums += np.bincount(part.features, part.values, width)
-        squares += np.bincount(part.features, np.square(part.values), width)
+    for part, (first, end) in zip(parts, pairwise(offsets_of([len(part) for part in parts]))):
+        together += part.column_sums(standard[first:end], width)
+        sums += part.column_sums(among[first:end], width)
+        squares += replace(part, values=part.values**2).column_sums(among[first:end], width)
     # The constant keeps a feature that is in only a few documents from looking significant.
-    errors = np.abs(together) / np.sqrt(squares - np.square(sums) / len(grades) + 4)
-    return np.clip(errors, *EVIDENCE) - EVIDENCE[0]
+    return np.abs(together) / np.sqrt(squares - np.square(sums) / among.sum() + 4)
