@@ -16,9 +16,10 @@ def link_turns(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into messages that form chains.
 
     Every row, a repeated one too, replies to the row before it. Rows are ordered by ``turn``,
-    with null last, and then by role and text. Other columns are ignored.
+    with null last, then by role and text, with null as empty. Other columns are ignored.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *content)
     number = F.row_number().over(order)
     return turns.select(
         "conv_id",
