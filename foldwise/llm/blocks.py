@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ def search_in_blocks(
     queries: DataFrame,
     row_bytes: Column,
     block_bytes: int,
-    search: Callable[["Broadcast[pa.Table]"], DataFrame],
+    search: Callable[[Broadcast], DataFrame],
 ) -> DataFrame:
-    """Broadcast each block of ``queries`` in turn to ``search``, and stack what it returns.
+    """Broadcast each block of ``queries`` to ``search`` as an Arrow table, and stack the results.
 
     Blocks are measured by ``row_bytes`` before they are fetched: none exceeds ``block_bytes``
     unless it is a single row. Each block's result is stored before the next is fetched, so only

@@ -72,7 +72,8 @@ class ChatTemplate:
             fields = F.split(raw, _any_of(self.markers))
             known = (F.when(raw.startswith(mark), name) for name, mark, _ in self.roles)
             role = F.coalesce(*known, self.unescape(F.get(fields, 1)))
-            return F.struct(role.alias("role"), self.unescape(F.element_at(fields, -1)).alias("text"))
+            text = self.unescape(F.element_at(fields, -1))
+            return F.struct(role.alias("role"), text.alias("text"))
 
         body = F.substr(formatted, F.lit(len(self.begin) + 1))
         turns = F.filter(F.split(body, _any_of(self._closers)), lambda raw: raw != "")
@@ -115,14 +116,14 @@ def format_conversations(
     so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     end = len(template.begin) + F.sum(F.length(whole)).over(so_far) - F.length("closing")
     length = F.length("text").cast("long")
-    span = F.struct((end - length).alias("start"), length.alias("length"))
+    span = F.when(F.col("trained"), F.struct((end - length).alias("start"), length.alias("length")))
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
     return (
-        turns.select(*path, "position", whole.alias("turn"), "trained", span.alias("span"))
+        turns.select(*path, "position", whole.alias("turn"), span.alias("span"))
         .groupBy(*path)
         .agg(
             F.concat(F.lit(template.begin), F.array_join(in_order, "")).alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("trained"), F.col("span")))).alias("loss_mask"),
+            F.sort_array(F.collect_list("span")).alias("loss_mask"),
         )
     )
 
