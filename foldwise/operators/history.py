@@ -64,14 +64,18 @@ class Expanding:
 
     def expression(self) -> Column:
         frame = _in_block(self.by).rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.col(_carried_name(self.column))
-        n, linear, squares = (
-            F.sum(F.coalesce(carried[power], term)).over(frame)
-            for power, term in _powers(self.column).items()
+        own = {name: value.over(frame) for name, value in _summary(self.column).items()}
+        carried = {name: F.max(F.col(_carried_name(self.column))[name]).over(frame) for name in own}
+        (n1, sum1, variance1), (n2, sum2, variance2) = (
+            map(F.zeroifnull, summary.values()) for summary in (own, carried)
         )
+        # Two variances are pooled through the gap between their means, so nothing large cancels.
+        gap = F.try_divide(sum1, n1) - F.try_divide(sum2, n2)
+        between = F.zeroifnull(F.try_divide(gap * gap * n1 * n2, n1 + n2))
+        squares = n1 * variance1 + n2 * variance2 + between
         statistics = {
-            "mean": F.try_divide(linear, n),
-            "std": F.sqrt(F.try_divide(non_negative(n * squares - linear * linear), n * (n - 1))),
+            "mean": F.try_divide(sum1 + sum2, n1 + n2),
+            "std": F.when(n1 + n2 > 1, F.sqrt(squares / (n1 + n2 - 1))),
         }
         return F.when(F.col(self.by).isNotNull(), statistics[self.statistic])
 
@@ -122,25 +126,37 @@ def _earlier_totals(rows: DataFrame, features: Sequence[Expanding]) -> DataFrame
     columns = list(dict.fromkeys(feature.column for feature in features))
     per_block = rows.groupingSets([("_block", by) for by in groupings], "_block", *groupings).agg(
         *(
-            F.sum(term).alias(f"_{column}_{power}")
+            value.alias(f"_{column}_{name}")
             for column in columns
-            for power, term in _powers(column).items()
+            for name, value in _summary(column).items()
         )
     )
-    earlier = (
-        Window.partitionBy(*groupings).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy(*groupings).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def offset(column: str) -> Column:
+        """A block's mean, less the first mean of its group."""
+        mean = F.try_divide(f"_{column}_sum", f"_{column}_n")
+        return mean - F.first(mean, ignorenulls=True).over(in_order)
 
     def carried(column: str) -> Column:
-        sums = (F.sum(f"_{column}_{power}").over(earlier).alias(power) for power in _powers(column))
-        return F.struct(*sums).alias(_carried_name(column))
+        n, total, variance, shift = (F.col(f"_{column}_{x}") for x in (*_summary(column), "offset"))
+        count = F.sum(n).over(earlier)
+        mean_shift = F.try_divide(F.sum(n * shift).over(earlier), count)
+        mean_square = F.try_divide(F.sum(n * (variance + shift * shift)).over(earlier), count)
+        return F.struct(
+            count.alias("n"),
+            F.sum(total).over(earlier).alias("sum"),
+            non_negative(mean_square - mean_shift * mean_shift).alias("variance"),
+        ).alias(_carried_name(column))
 
-    return per_block.select("_block", *groupings, *map(carried, columns))
+    offsets = {f"_{column}_offset": offset(column) for column in columns}
+    return per_block.withColumns(offsets).select("_block", *groupings, *map(carried, columns))
 
 
-def _powers(column: str) -> dict[str, Column]:
+def _summary(column: str) -> dict[str, Column]:
     value = F.col(column).cast("double")
-    return {"n": value.isNotNull().cast("double"), "linear": value, "squares": value * value}
+    return {"n": F.count(value), "sum": F.sum(value), "variance": F.var_pop(value)}
 
 
 def _carried_name(column: str) -> str:

@@ -58,6 +58,15 @@ def test_history_does_not_depend_on_block_size(spark, block_rows):
     assert_same_rows(frame(history.select(*expected[0])), pd.DataFrame(expected))
 
 
+def test_deviation_is_exact_far_from_zero_and_across_blocks(spark):
+    group = F.col("id") % 3
+    rows = spark.range(120).withColumns({"group": group, "value": 1e9 * group + F.col("id") % 2})
+    feature = Expanding("deviation", "value", by="group", statistic="std")
+    found = frame(add_history(number_rows(rows, ["id"]), [feature], block_rows=16).orderBy("id"))
+    expected = found.groupby("group").value.transform(lambda v: v.shift().expanding().std())
+    assert list(found.deviation) == pytest.approx(list(expected), abs=1e-6, nan_ok=True)
+
+
 def test_worked_example(spark):
     minutes, vendors = (0, 1, 1, 2, 3), (1, 2, 1, 2, 1)
     trips = [trip("abcde"[n], minutes[n], 100 * (n + 1), vendor_id=vendors[n]) for n in range(5)]
