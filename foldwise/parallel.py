@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 MIN_ROWS_PER_FIT_TASK = 20_000
 MAX_ROWS_PER_FIT_TASK = 1_000_000
+ROWS_WORTH_A_TASK = 2_000
 
 
 def map_concurrently(
@@ -35,14 +36,30 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
-def fit_partitions(spark: SparkSession, rows: int) -> int:
+def fit_partitions(rows: int) -> int:
     """Number of partitions for a table that a fit passes over hundreds of times.
 
-    Small tables get few tasks, because scheduling would cost more than the work. Large tables
-    get every core, and more partitions than that once one would outgrow an executor's memory.
+    MLlib seeds its random choices per partition, so the number follows from the rows alone and a
+    fit gives the same model on any cluster. Scheduling a task costs as much as thousands of rows,
+    so tasks and the rows in each grow together, until a task would outgrow an executor's memory.
     """
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_FIT_TASK), spark.sparkContext.defaultParallelism)
-    return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_FIT_TASK))
+    balanced = min(math.ceil(rows / MIN_ROWS_PER_FIT_TASK), math.isqrt(rows // ROWS_WORTH_A_TASK))
+    return max(1, balanced, math.ceil(rows / MAX_ROWS_PER_FIT_TASK))
+
+
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of a session for running one query of known size hundreds of times.
+
+    It scans and shuffles into a fixed number of partitions, which saves planning every stage anew.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.minPartitionNum", partitions)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -46,16 +46,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stash(df: DataFrame, name: str) -> DataFrame:
+def stash(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder as Parquet, and return it as read back.
 
     Unlike a checkpoint the result is compact and later reads skip the columns and rows that they
-    do not need, but it keeps neither partitions nor row order.
+    do not need, but it keeps neither Spark's partitions nor the row order. A ``partition`` column
+    with a few values gives each of them its own files.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=partition)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return stored if partition is None else stored.select(*df.columns)
+
+
+class RollingTable:
+    """The state of a loop in the shared folder. Only its latest version is kept, until the end."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._name, self._path = spark, name, None
+
+    def __enter__(self) -> "RollingTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._move_on(None)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the last, and return it."""
+        path = new_folder(self._spark, self._name)
+        df.write.parquet(path)
+        self._move_on(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def _move_on(self, path: str | None) -> None:
+        if self._path is not None:
+            file_system, location = hadoop_path(self._spark, self._path)
+            file_system.delete(location, True)
+        self._path = path
 
 
 def _new_warehouse_folder(spark: SparkSession) -> str:

@@ -2,11 +2,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from foldwise.functions.probability import argmax
+from foldwise.models import boosting, newton
 from foldwise.models.batch_scoring import batch_logits
 from foldwise.models.batches import FAN_IN, reduce_batches
+from foldwise.models.binning import quantile_thresholds
 from foldwise.models.boosting import BoostedTrees
 from foldwise.models.calibration import fit_sigmoids
 from foldwise.models.classifiers import Classifier, Logistic, TrainingSet
@@ -72,6 +77,29 @@ def test_trees_accept_nulls_and_do_not_depend_on_layout(spark):
     assert (scored["first"] - scored.y).abs().mean() < 10
 
 
+def test_seeded_fits_of_many_partitions_do_not_depend_on_the_cluster(spark, monkeypatch):
+    def fit(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        a, b, noise = (F.xxhash64("id", F.lit(salt)) / 2.0**63 for salt in range(3))
+        columns = {"latitude": a, "longitude": b, "y": F.floor(900 * a * b + 300 * noise)}
+        rows = session.range(110_000, numPartitions=cores).withColumns(columns)
+        trees = boosted_trees(trees=2).fit(rows, ["latitude", "longitude"], "y")
+        predicted = frame(predict(trees, rows.where("id < 500")).sort("id")).predicted
+        return [*predicted, *np.ravel(LocationClusters.fit(rows, k=4).centres)]
+
+    assert fit(2) == pytest.approx(fit(16), rel=1e-9)
+
+
+def test_a_later_tree_adds_the_rate_times_the_residual(spark):
+    a, b = np.repeat([-1.0, 1.0], 20), np.tile([-1.0, 1.0], 20)
+    rows = from_columns(spark, a=a, b=b, y=3 * a + b)
+    model = boosted_trees(trees=2, depth=1, subsample=1.0).fit(rows, ["a", "b"], "y")
+    scored = frame(predict(model, rows))
+    assert list(scored.predicted) == pytest.approx(list(3 * scored.a + 0.05 * scored.b))
+
+
 def test_importances_are_shares_of_the_error_removed(spark):
     a, b = np.repeat([-1.0, 1.0], 20), np.tile([-1.0, 1.0], 20)
     rows = from_columns(spark, a=a, b=b, idle=0.0, y=3 * a + b)
@@ -134,6 +162,13 @@ def test_constant_margin_has_no_slope_however_it_is_partitioned(spark):
     assert fitted.a == 0
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    columns = {"problem": F.lit(0), "margin": F.col("id") / 9, "is_member": F.col("id") < 9}
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_sigmoids(spark.range(98).withColumns(columns), 1)
+
+
 def test_quantile_lines_follow_a_widening_spread(spark):
     rng = np.random.default_rng(4)
     x = rng.uniform(1, 3, 20_000)
@@ -208,7 +243,7 @@ def test_boosting_keeps_the_rounds_up_to_the_best_validation_loss(spark):
     stopped = BoostedTrees(patience=5, max_leaves=4).fit(TrainingSet.of(train, val))
     best = len(stopped.rounds)
     assert 0 < best < 100
-    assert max(len(tree.values) for trees in stopped.rounds for tree in trees) == 4
+    assert max(tree.leaves for trees in stopped.rounds for tree in trees) == 4
 
     def loss(scorer):
         own = F.col("probabilities")[F.col("label").cast("int")]
@@ -218,3 +253,52 @@ def test_boosting_keeps_the_rounds_up_to_the_best_validation_loss(spark):
     for rounds in (best - 3, best + 3):
         other = BoostedTrees(max_rounds=rounds, max_leaves=4).fit(unchecked)
         assert len(other.rounds) == rounds and loss(other) > loss(stopped)
+
+
+def dense_vectors(spark, values, labels):
+    rows = from_columns(spark, id=range(len(labels)), label=labels.astype(int), x=list(values))
+    return rows.withColumn("features", array_to_vector("x"))
+
+
+def accuracy(scorer, rows):
+    is_right = argmax(F.col("probabilities")) == F.col("label")
+    return scorer.transform(rows).agg(F.avg(is_right.cast("int"))).first()[0]
+
+
+def test_thresholds_are_quantiles_of_the_training_values(spark):
+    values = np.column_stack([np.arange(1, 21) * 1000.0, np.arange(20) < 4, np.arange(20) % 2])
+    rows = dense_vectors(spark, values, np.zeros(20))
+    assert quantile_thresholds(rows, 20, 5) == [[0, 5000, 10_000, 15_000], [], [0]]
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [
+        lambda ratio, length: ratio > 0.13,
+        lambda ratio, length: length > 1150,
+        lambda ratio, length: (ratio > 0.08) & (length > 1100),
+    ],
+    ids=["ratio", "length", "both"],
+)
+def test_boosting_finds_a_threshold_anywhere_in_a_range(spark, rule):
+    values = np.random.default_rng(6).uniform([0.01, 1000], [0.24, 1300], (1000, 2))
+    rows = dense_vectors(spark, values, rule(*values.T))
+    scorer = BoostedTrees(max_rounds=3).fit(TrainingSet.of(rows.where("id < 700"), rows.limit(0)))
+    assert accuracy(scorer, rows.where("id >= 700")) >= 0.95
+
+
+def test_boosting_ignores_the_layout_and_replays_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 2)
+    replayed, advance = [], boosting._RoundQuery.advance
+
+    def counting(query, rows, rounds):
+        replayed.append(len(rounds))
+        return advance(query, rows, rounds)
+
+    monkeypatch.setattr(boosting._RoundQuery, "advance", counting)
+    train = labelled_vectors(spark, [0, 1, 2] * 100, flipped=0.3)
+    first = BoostedTrees(max_rounds=6).fit(TrainingSet.of(train, train.limit(0)))
+    assert max(replayed) == 2
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 5)
+    monkeypatch.setattr(boosting, "ROW_COST", 300)
+    assert BoostedTrees(max_rounds=6).fit(TrainingSet.of(train, train.limit(0))) == first
