@@ -1,14 +1,13 @@
 """Keeping a stored table of history features right when trips arrive out of order."""
 
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.dates import period_start
-from foldwise.operators.history import add_history
+from foldwise.operators.history import Rolling, add_history
 from foldwise.operators.ordering import number_rows
 from foldwise.plans.trips.features import PICKUP_ORDER, RECENT_HISTORY, TARGET, drop_outliers
 from foldwise.sources.keyed_table import KeyedTable
@@ -20,73 +19,100 @@ TRACKED_HISTORY = tuple(feature for feature in RECENT_HISTORY if feature.name in
 # A trip affects this many trips after it and depends on as many before it.
 REACH = max(feature.rows for feature in TRACKED_HISTORY)
 
+# Late trips are grouped into at most this many stretches of time, which a scan can be limited to.
+MAX_STRETCHES = 128
+# A stretch's neighbours are sought within these many minutes, further only where too few are found.
+SEARCH_MINUTES = (24 * 60, 2**40)
+
 HISTORY_TABLE_COLUMNS = (
-    "id string, pickup_datetime timestamp_ntz, trip_duration bigint, global_lag1 bigint,"
-    " global_lag2 bigint, global_roll10_mean double, merge_action string, pickup_week date"
+    "id string, pickup_datetime timestamp_ntz, pickup_minute bigint, trip_duration bigint,"
+    " global_lag1 bigint, global_lag2 bigint, global_roll10_mean double, merge_action string"
 )
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored features, one row per trip, partitioned by pickup week."""
-    return KeyedTable(spark, path, StructType.fromDDL(HISTORY_TABLE_COLUMNS), ["id"], "pickup_week")
+    """The stored features: one row per trip, kept in order of the minute of its pickup."""
+    keys = ["pickup_minute", "id"]
+    return KeyedTable(spark, path, StructType.fromDDL(HISTORY_TABLE_COLUMNS), keys, sorted_by=keys)
 
 
 def load_history(trips: DataFrame, table: KeyedTable) -> None:
     """Fill a new table with the features of the plausible trips."""
+    if table.segments():
+        raise FileExistsError(f"{table.path} already holds a history")
     history = add_history(number_rows(_distinct_trips(trips), PICKUP_ORDER), TRACKED_HISTORY)
-    table.create(history.withColumn("merge_action", F.lit("unchanged")))
+    table.upsert(history.withColumn("merge_action", F.lit("unchanged")))
 
 
 def merge_late_trips(late: DataFrame, table: KeyedTable) -> None:
     """Insert late trips and correct the trips just after them.
 
-    Only the weeks around the late trips are read, and only rows that are new or differ are
-    written, marked ``inserted`` or ``updated``. Repeating a merge therefore changes nothing.
+    Only the stretches that hold late trips are read, with ten trips on either side. Only rows that
+    are new or differ are written, marked ``inserted`` or ``updated``: eleven per late trip at
+    most. Repeating a merge therefore changes nothing.
     """
-    table.recover()
     arrivals = materialize(_distinct_trips(late))
-    week = F.col("pickup_week")
-    first, last = arrivals.agg(F.min(week), F.max(week)).first()
-    if first is None:
+    minutes = np.sort(arrivals.select("pickup_minute").distinct().toArrow()["pickup_minute"])
+    if not len(minutes):
         return
-    sizes = dict(table.read().groupBy(week).count().collect())
-    lead_in = _week_within_reach(sorted((w for w in sizes if w < first), reverse=True), sizes)
-    lead_out = _week_within_reach(sorted(w for w in sizes if w > last), sizes)
-    stored = (
-        table.read()
-        .where(week.between(lead_in or first, lead_out or last))
-        .select(*arrivals.columns, "merge_action", F.struct(*TRACKED).alias("before"))
+    widest_gaps = np.sort(np.argsort(-np.diff(minutes))[: MAX_STRETCHES - 1])
+    stretches = np.array([part[[0, -1]] for part in np.split(minutes, widest_gaps + 1)])
+    history = table.read()
+    stored = history.where(_within(_with_neighbours(stretches, history))).select(
+        *arrivals.columns, "merge_action", F.struct(*TRACKED).alias("before")
     )
 
-    unseen = arrivals.join(stored, "id", "left_anti")
-    together = stored.unionByName(unseen, allowMissingColumns=True)
-    came_late = F.col("before").isNull() | (F.col("merge_action") == "inserted")
-    changes = (
-        add_history(number_rows(together, PICKUP_ORDER), TRACKED_HISTORY)
-        # Earlier weeks are only context: their own predecessors were not read.
-        .where((week >= first) & ~F.struct(*TRACKED).eqNullSafe(F.col("before")))
+    unseen = arrivals.join(stored, "id", "left_anti").withColumn("is_new", F.lit(True))
+    together = number_rows(stored.unionByName(unseen, allowMissingColumns=True), PICKUP_ORDER)
+    is_new = F.col("is_new")
+    came_late = is_new | (F.col("merge_action") == "inserted")
+    table.upsert(
+        add_history(together, [*TRACKED_HISTORY, Rolling("follows_new", "is_new", F.max, REACH)])
+        # Any other row is only context: its own predecessors may not have been read.
+        .where(is_new | F.col("follows_new"))
+        .where(~F.struct(*TRACKED).eqNullSafe(F.col("before")))
         .withColumn("merge_action", F.when(came_late, "inserted").otherwise("updated"))
     )
-    table.upsert(changes)
 
 
 def _distinct_trips(trips: DataFrame) -> DataFrame:
+    pickup = F.col("pickup_datetime")
+    hours = F.unix_date(pickup.cast("date")).cast("bigint") * 24 + F.hour(pickup)
     return (
         drop_outliers(trips)
-        .select("id", "pickup_datetime", TARGET)
+        .select("id", pickup, (hours * 60 + F.minute(pickup)).alias("pickup_minute"), TARGET)
         .dropDuplicates(["id"])
-        .withColumn("pickup_week", period_start(F.col("pickup_datetime"), "week"))
     )
 
 
-def _week_within_reach(weeks: Iterable[date], sizes: Mapping[date, int]) -> date | None:
-    """Walk over ``weeks`` until they hold ``REACH`` trips, and return the last one visited."""
-    week, trips = None, 0
-    for week in weeks:
-        trips += sizes[week]
-        if trips >= REACH:
+def _with_neighbours(stretches: np.ndarray, history: DataFrame) -> np.ndarray:
+    """Widen pairs of first and last minute to hold ``REACH`` more stored trips on either side."""
+    widened, unsettled = stretches.copy(), np.ones(stretches.shape, bool)
+    for radius in SEARCH_MINUTES:
+        limits = stretches + [-radius, radius]
+        searched = np.sort(np.stack([stretches[unsettled], limits[unsettled]], axis=1))
+        counts = history.where(_within(searched)).groupBy("pickup_minute").count().toArrow()
+        trips = np.sort(np.repeat(counts["pickup_minute"], np.minimum(counts["count"], REACH)))
+        for number, side in np.argwhere(unsettled):
+            edge = stretches[number, side]
+            beyond = trips[trips > edge] if side else trips[trips < edge][::-1]
+            enough = len(beyond) >= REACH and abs(beyond[REACH - 1] - edge) <= radius
+            widened[number, side] = beyond[REACH - 1] if enough else limits[number, side]
+            unsettled[number, side] = not enough
+        if not unsettled.any():
             break
-    return week
+    return widened
+
+
+def _within(stretches: Sequence[Sequence[int]]) -> Column:
+    """Whether a trip lies in any of the stretches, as a shallow tree of comparisons."""
+
+    def condition(some: Sequence[Sequence[int]]) -> str:
+        if len(some) == 1:
+            return "pickup_minute BETWEEN {} AND {}".format(*some[0])
+        return f"({condition(some[::2])} OR {condition(some[1::2])})"
+
+    return F.expr(condition(stretches))
 
 
 def trip_history_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from foldwise.plans.trips.bundle import ModelBundle
 from foldwise.plans.trips.features import PICKUP_ORDER, TARGET
 from foldwise.plans.trips.training import train_standard_bundle
 from foldwise.reporting import Reports
-from foldwise.sources.exports import export_csv, read_export
+from foldwise.sources.exports import export_in_order, read_export
 from foldwise.sources.tables import load_table, read_trips, table_path
 from foldwise.workspace import materialize, new_folder
 
@@ -50,7 +50,7 @@ def export_predictions(in_order: DataFrame, output_dir: str) -> DataFrame:
     """
     spark, path = in_order.sparkSession, f"{output_dir}/predictions"
     exported = in_order.drop("seq")
-    export_csv(exported, path, mode="overwrite")
+    export_in_order(exported, path, mode="overwrite")
     preview = in_order.where(F.col("seq") < PREVIEW_ROWS)
     Reports(spark, output_dir, mode="overwrite").write(preview=preview)
     return read_export(spark, path, exported.schema)

@@ -1,90 +1,135 @@
-"""Upserts into a plain partitioned Parquet table."""
+"""Upserts into a Parquet table, at a cost in proportion to what changed."""
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.sources.files import children, exists, hadoop_path, touch
-from foldwise.sources.tables import read_or_empty, store_table
-from foldwise.workspace import materialize
+from foldwise.sources.files import children, hadoop_path, touch
+from foldwise.sources.tables import empty_table
 
-# Marker files of a stage: it is whole, and a later writer has published it.
-STAGED, PUBLISHED = "_STAGED", "_PUBLISHED"
+# Fewer segments than this are not worth merging.
+MIN_MERGED_SEGMENTS = 8
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table with one row per ``keys``, which any Parquet reader can open.
+class Segment(NamedTuple):
+    """A Parquet folder of ``rows`` rows, one per key, from the upserts ``first`` to ``last``."""
 
-    ``partition`` is a coarse, non-null column, such as a month, whose value never changes for a
-    key. The table takes one writer at a time.
+    first: int
+    last: int
+    rows: int
+    folder: str
+
+    @property
+    def marker(self) -> str:
+        return "-".join(map(str, self))
 
-    Replacing a partition is not atomic, so an upsert first stages the new content of the
-    partitions it touches and only then publishes it. If it stops midway, the next writer finds
-    the staged copy and finishes the job.
+    @classmethod
+    def of(cls, marker: str) -> "Segment":
+        *numbers, folder = marker.split("-")
+        return cls(*map(int, numbers), folder)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``keys``. It takes one writer at a time.
+
+    An upsert appends its changes as a segment, and reading takes each key's newest row: the one
+    that is greatest in ``newest_by``, and otherwise the one upserted last. A segment counts once
+    an empty marker file names it, so an upsert that stops midway has no effect. Recent segments
+    are merged when they outweigh the oldest among them, which rewrites a row only a logarithmic
+    number of times. Segments are sorted by ``sorted_by``; if that is a key too, a filter on it
+    skips most of their files.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition: str
+    newest_by: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+    _written: set[Segment] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has not been written yet."""
-        return read_or_empty(self.spark, self.path, self.schema)
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first rows of a table that does not exist yet."""
-        store_table(rows.select(*self.schema.names), self.path, self.partition)
+        return self._merged(self.segments())
 
-    def upsert(self, changes: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that they fall in.
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows by key. ``changes`` may read this table.
 
-        With ``newest_by``, of all stored and new rows of a key the one that is greatest in those
-        columns is kept. Without, ``changes`` has one row per key, which always wins. ``changes``
-        is computed once, and may read this table.
+        Unless the table has ``newest_by``, ``changes`` must have one row per key.
         """
-        self.recover()
-        changes = materialize(changes.select(*self.schema.names))
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self.read().where(F.col(self.partition).isin(touched))
-        if newest_by:
-            newest = F.max_by(F.struct(*self.schema.names), F.struct(*newest_by)).alias("row")
-            merged = stored.unionByName(changes).groupBy(*self.keys).agg(newest).select("row.*")
+        rows = changes.select(*self.schema.names)
+        segments = self.segments()
+        number = segments[-1].last + 1 if segments else 0
+        self._append(self._newest(rows, self.newest_by) if self.newest_by else rows, number, number)
+
+        segments = self.segments()
+        while segments and segments[0].rows > sum(later.rows for later in segments[1:]):
+            segments.pop(0)
+        if len(segments) >= MIN_MERGED_SEGMENTS:
+            self._replace(segments)
+
+    def compact(self) -> None:
+        """Merge all segments into one, which is read without a shuffle."""
+        segments = self.segments()
+        if len(segments) > 1:
+            self._replace(segments)
+
+    def segments(self) -> list[Segment]:
+        """The segments that make up the table, oldest first. Its other folders are obsolete."""
+        names = (path.rpartition("/")[2] for path in children(self.spark, f"{self.path}/markers"))
+        current = []
+        for segment in sorted(map(Segment.of, names), key=lambda s: (s.first, -s.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _append(self, rows: DataFrame, first: int, last: int) -> None:
+        if self.sorted_by:
+            rows = rows.orderBy(*self.sorted_by)
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/segments/{folder}")
+        segment = Segment(first, last, self._scan(folder).count(), folder)
+        self._written.add(segment)
+        if segment.rows:
+            self._commit(segment)
         else:
-            merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-        stage = f"{self._staging}/{uuid.uuid4().hex}"
-        merged.hint("rebalance", self.partition).write.parquet(stage)
-        touch(self.spark, f"{stage}/{STAGED}")
-        self._publish(stage)
-        self._discard(stage)
-
-    def recover(self) -> None:
-        """Finish an upsert that stopped midway. Call it before reading rows to change them."""
-        for stage in children(self.spark, self._staging):
-            is_whole = exists(self.spark, f"{stage}/{STAGED}")
-            if is_whole and not exists(self.spark, f"{stage}/{PUBLISHED}"):
-                self._publish(stage)
-                touch(self.spark, f"{stage}/{PUBLISHED}")
+            self._remove(segment)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
-    def _publish(self, stage: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
-
-    def _discard(self, stage: str) -> None:
-        """Remove the stage this upsert made, its marker first so that no half of it looks whole."""
-        for path in (f"{stage}/{STAGED}", stage):
-            file_system, location = hadoop_path(self.spark, path)
+    def _commit(self, segment: Segment) -> None:
+        touch(self.spark, f"{self.path}/markers/{segment.marker}")
+
+    def _replace(self, segments: Sequence[Segment]) -> None:
+        # What this writer replaced in earlier merges goes only now, so that readers could finish.
+        for obsolete in self._written - set(self.segments()):
+            self._remove(obsolete)
+        self._append(self._merged(segments), segments[0].first, segments[-1].last)
+
+    def _remove(self, own: Segment) -> None:
+        self._written.remove(own)
+        for name in (f"markers/{own.marker}", f"segments/{own.folder}"):
+            file_system, location = hadoop_path(self.spark, f"{self.path}/{name}")
             file_system.delete(location, True)
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/segments/{folder}")
+
+    def _merged(self, segments: Sequence[Segment]) -> DataFrame:
+        if not segments:
+            return empty_table(self.spark, self.schema)
+        if len(segments) == 1:
+            return self._scan(segments[0].folder)
+        numbered = (self._scan(s.folder).withColumn("_upsert", F.lit(s.last)) for s in segments)
+        everything = reduce(lambda older, newer: older.union(newer), numbered)
+        return self._newest(everything, [*self.newest_by, "_upsert"])
+
+    def _newest(self, rows: DataFrame, recency: Sequence[str]) -> DataFrame:
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, F.struct(*recency)).alias("_values"))
+        return newest.select(*self.keys, "_values.*").select(*self.schema.names)

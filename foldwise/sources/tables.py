@@ -3,9 +3,16 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from foldwise.sources import schemas
 from foldwise.sources.files import exists
@@ -48,11 +55,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), schemas.TABLES[name])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table with the given columns and no rows."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table; one that has not been written yet has no rows."""
     if not exists(spark, path):
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nulls)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -67,12 +79,15 @@ def store_table(
 
 
 def conform(df: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Select and cast the schema's columns by name, NaN as null. Some may be ``optional``."""
+    """Select and cast the schema's columns by name, NaN as null. Some may be ``optional``.
+
+    An integer may be given as ``10.0``, as pandas writes a column with gaps; ``10.5`` is an error.
+    """
     missing = [name for name in schema.names if name not in df.columns and name not in optional]
     if missing:
         raise MissingColumnsError(f"Input lacks the columns {missing}; it has {df.columns}")
     present = [field for field in schema if field.name in df.columns]
-    typed = df.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    typed = df.select(*(_cast(df.schema[field.name], field.dataType) for field in present))
     doubles = [name for name, kind in typed.dtypes if kind == "double"]
     return typed.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
@@ -83,7 +98,7 @@ def read_trips(spark: SparkSession, path: str, need_duration: bool = True) -> Da
     Columns are found by name, so their order and a leading index column do not matter. All CSV
     files must share one layout and parse cleanly; ``sources.trip_csv`` loads those that do not.
     """
-    if _is_csv(path):
+    if is_csv(path):
         df = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     else:
         df = spark.read.parquet(path)
@@ -96,7 +111,7 @@ def read_tweets(spark: SparkSession, path: str, csv_format: TweetCsv = TweetCsv(
 
     Every CSV record must parse cleanly; ``sources.tweet_csv`` loads files that do not.
     """
-    if _is_csv(path):
+    if is_csv(path):
         df = spark.read.csv(path, escape='"', mode="FAILFAST", **csv_format.reader_options())
         if not csv_format.header:
             df = df.withColumnsRenamed(dict(zip(df.columns, schemas.TWEET_CSV_COLUMNS)))
@@ -105,5 +120,17 @@ def read_tweets(spark: SparkSession, path: str, csv_format: TweetCsv = TweetCsv(
     return conform(df, schemas.TWEETS, optional=("tweet_date", "tweet_query", "tweet_user"))
 
 
-def _is_csv(path: str) -> bool:
+def _cast(field: StructField, wanted: DataType) -> Column:
+    value = F.col(field.name)
+    if isinstance(wanted, IntegralType) and isinstance(field.dataType, StringType):
+        value = F.regexp_replace(value, r"(?<=\d)\.0*$", "")
+    elif isinstance(wanted, IntegralType) and isinstance(field.dataType, FractionalType):
+        number = F.nanvl(value, F.lit(None))
+        problem = F.concat(F.lit(f"{field.name} must be whole, but is "), number)
+        value = F.when(number != F.floor(number), F.raise_error(problem)).otherwise(number)
+    return value.cast(wanted).alias(field.name)
+
+
+def is_csv(path: str) -> bool:
+    """Whether a path or pattern ends like a CSV file."""
     return path.rstrip("/").lower().endswith(CSV_SUFFIXES)

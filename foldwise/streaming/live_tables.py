@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from foldwise.functions.dates import period_start
 from foldwise.operators.reshape import stack_columns
 from foldwise.plans.trips import features
 from foldwise.plans.trips.features import TARGET
@@ -28,13 +27,13 @@ NOTICE_RECENCY = ("known_at", "notice_id")
 def statistics_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Duration and speed statistics per vendor, three-hour slot and weekday."""
     schema = StructType.fromDDL(STATISTICS_COLUMNS)
-    return KeyedTable(spark, f"{output_dir}/statistics", schema, GROUP_KEYS, "dimension")
+    return KeyedTable(spark, f"{output_dir}/statistics", schema, GROUP_KEYS)
 
 
 def notice_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The latest notice per series and first day of validity."""
-    schema = StructType([*TABLES["sales_notices"], StructField("valid_month", DateType())])
-    return KeyedTable(spark, f"{output_dir}/notices", schema, NOTICE_KEYS, "valid_month")
+    """The latest published notice per series and first day, whatever the order of arrival."""
+    schema = TABLES["sales_notices"]
+    return KeyedTable(spark, f"{output_dir}/notices", schema, NOTICE_KEYS, NOTICE_RECENCY)
 
 
 def start_trip_statistics(
@@ -61,18 +60,12 @@ def start_trip_statistics(
     return start(trips.sparkSession, writer, output_dir, interval)
 
 
-def upsert_notices(table: KeyedTable, notices: DataFrame) -> None:
-    """Keep the most recently published notice per key, so order and repeats do not matter."""
-    dated = notices.withColumn("valid_month", period_start(F.col("valid_from"), "month"))
-    table.upsert(dated, newest_by=NOTICE_RECENCY)
-
-
 def start_notice_upsert(
     notices: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch of notices into the stored table, which is the only state."""
     table = notice_table(notices.sparkSession, output_dir)
-    writer = notices.writeStream.foreachBatch(lambda batch, _: upsert_notices(table, batch))
+    writer = notices.writeStream.foreachBatch(lambda batch, _: table.upsert(batch))
     return start(notices.sparkSession, writer, output_dir, interval)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldwise.functions.dates import period_start
 from foldwise.operators.drift import DriftBaseline
 from foldwise.plans.trips.evaluation import pair_estimates
 from foldwise.plans.trips.features import TARGET, distance_km
@@ -22,21 +21,21 @@ WATCHED_FEATURES = ("distance_km",)
 ERROR_KEYS = ("model", "pickup_date")
 ERROR_COLUMNS = (
     "model string, pickup_date date, n bigint, mae double, rmse double, alert boolean,"
-    " absolute_error double, squared_error double, batch_id bigint, pickup_month date"
+    " absolute_error double, squared_error double, batch_id bigint"
 )
-DRIFT_COLUMNS = "pickup_date date, n bigint, psi double, alert boolean, pickup_month date"
+DRIFT_COLUMNS = "pickup_date date, n bigint, psi double, alert boolean"
 
 
 def error_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each model's errors per pickup date."""
     schema = StructType.fromDDL(ERROR_COLUMNS)
-    return KeyedTable(spark, f"{output_dir}/daily_errors", schema, ERROR_KEYS, "pickup_month")
+    return KeyedTable(spark, f"{output_dir}/daily_errors", schema, ERROR_KEYS)
 
 
 def drift_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stability of trip distances per pickup date."""
     schema = StructType.fromDDL(DRIFT_COLUMNS)
-    return KeyedTable(spark, f"{output_dir}/daily_drift", schema, ["pickup_date"], "pickup_month")
+    return KeyedTable(spark, f"{output_dir}/daily_drift", schema, ["pickup_date"])
 
 
 def add_daily_errors(table: KeyedTable, pairs: DataFrame, batch_id: int) -> None:
@@ -44,7 +43,6 @@ def add_daily_errors(table: KeyedTable, pairs: DataFrame, batch_id: int) -> None
 
     A day remembers the last batch it has absorbed, so replaying a batch changes nothing.
     """
-    table.recover()
     residual = F.col("residual")
     sums = {
         "n": F.count("*"),
@@ -65,7 +63,6 @@ def add_daily_errors(table: KeyedTable, pairs: DataFrame, batch_id: int) -> None
                 "rmse": F.sqrt(F.col("squared_error") / F.col("n")),
                 "alert": F.round(mae, ALERT_DECIMALS) > ALERT_MAE_SECONDS,
                 "batch_id": F.lit(batch_id).cast("bigint"),
-                "pickup_month": period_start(F.col("pickup_date"), "month"),
             }
         )
     )
@@ -99,7 +96,6 @@ def start_drift_monitor(
     writer = (
         DriftBaseline.load(spark, baseline_path)
         .compare(once_per_id(_distances(new_trips)), ["pickup_date"])
-        .withColumn("pickup_month", period_start(F.col("pickup_date"), "month"))
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: table.upsert(batch))
     )

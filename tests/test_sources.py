@@ -1,16 +1,20 @@
 """Readers and writers. The records in here, broken ones included, are made up for the tests."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.reporting import Reports
-from foldwise.sources import schemas
+from foldwise.sources import exports, schemas
 from foldwise.sources.exports import export_csv, read_export
-from foldwise.sources.keyed_table import KeyedTable
+from foldwise.sources.keyed_table import MIN_MERGED_SEGMENTS, KeyedTable
 from foldwise.sources.lines import read_lines
 from foldwise.sources.tables import MissingColumnsError, TweetCsv, read_trips, read_tweets
 from foldwise.sources.trip_csv import load_trip_lines, trip_csv_load
@@ -180,39 +184,78 @@ def test_exports_read_back_unchanged(spark, tmp_path):
     assert read_export(spark, str(tmp_path / "out"), df.schema).orderBy("n").collect() == rows
 
 
+def test_an_export_that_file_names_cannot_order_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_ORDERED_FILES", 3)
+    exports.export_in_order(spark.range(9, numPartitions=3), str(tmp_path / "three"))
+    with pytest.raises(ValueError, match="at most 3 partitions"):
+        exports.export_in_order(spark.range(9, numPartitions=4), str(tmp_path / "four"))
+
+
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+def test_integers_may_be_written_as_whole_decimals(spark, tmp_path, suffix):
+    def read_back(counts):
+        path = str(tmp_path / f"{counts[0]}.{suffix}")
+        rows = to_arrow("trips", [trip("a", 0, 100), trip("b", 1, None)]).to_pandas()
+        getattr(rows.assign(passenger_count=counts), f"to_{suffix}")(path)
+        return read_trips(spark, path).select("passenger_count", "trip_duration").collect()
+
+    assert read_back([10.0, None]) == [(10, 100), (None, None)]
+    with pytest.raises(PySparkException, match="10.5"):
+        read_back([10.5, None])
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
-    schema = StructType.fromDDL("key int, version int, part int")
-    keyed = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], "part")
-    keyed.upsert(spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 1, 1)], schema))
+    schema = StructType.fromDDL("key bigint, version int")
+    keyed = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"])
+    keyed.upsert(versions(spark, 1, 1, 4))
     return keyed
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, keyed):
-    def files_of_other_partition():
-        return keyed.read().where("part = 1").select(F.input_file_name()).collect()
+def versions(spark, version, *keys):
+    return spark.range(*keys, numPartitions=1).toDF("key").withColumn("version", F.lit(version))
 
-    before = files_of_other_partition()
-    keyed.upsert(spark.createDataFrame([(2, 0, 0), (4, 0, 2)], keyed.schema))
-    plain = spark.read.parquet(keyed.path)
-    assert sorted(plain.collect()) == [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, 0, 2)]
-    assert files_of_other_partition() == before
+
+def rows_on_disk(keyed):
+    return sum(pq.read_metadata(file).num_rows for file in Path(keyed.path).rglob("*.parquet"))
+
+
+def test_an_upsert_writes_only_what_changed(spark, keyed):
+    keyed.upsert(versions(spark, 1, 50_000))
+    before = rows_on_disk(keyed)
+    keyed.upsert(versions(spark, 0, 0, 50_000, 500))
+    assert rows_on_disk(keyed) - before == 100
+    assert dict(keyed.read().groupBy("version").count().collect()) == {0: 100, 1: 49_900}
 
 
 def test_upsert_can_keep_the_newest_row(spark, keyed):
-    changes = spark.createDataFrame([(1, 0, 0), (2, 3, 0), (2, 2, 0)], keyed.schema)
-    keyed.upsert(changes, newest_by=["version"])
-    assert sorted(keyed.read().collect()) == [(1, 1, 0), (2, 3, 0), (3, 1, 1)]
+    by_version = replace(keyed, newest_by=["version"])
+    by_version.upsert(spark.createDataFrame([(1, 0), (2, 3), (2, 2)], keyed.schema))
+    assert sorted(by_version.read().collect()) == [(1, 1), (2, 3), (3, 1)]
+
+
+def test_small_segments_are_merged_without_rewriting_a_large_one(spark, keyed):
+    keyed.upsert(versions(spark, 1, 1000))
+    keyed.compact()
+    [large] = keyed.segments()
+    for version in range(2, 20):
+        keyed.upsert(versions(spark, version, version, version + 2))
+    assert keyed.segments()[0] == large and len(keyed.segments()) < MIN_MERGED_SEGMENTS
+    assert rows_on_disk(keyed) < 1100
+    changed = {key: min(key, 19) for key in range(2, 21)}
+    assert dict(keyed.read().collect()) == dict.fromkeys(range(1000), 1) | changed
 
 
-def test_upsert_that_stops_while_replacing_a_partition_is_finished_once(spark, keyed, monkeypatch):
-    def lose_partition(self, stage):
-        spark.createDataFrame([], "key int").write.parquet(f"{self.path}/part=0", mode="overwrite")
+def test_a_write_that_stops_midway_has_no_effect(spark, keyed, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", lose_partition)
-        keyed.upsert(spark.createDataFrame([(2, 2, 0)], keyed.schema))
-    keyed.upsert(spark.createDataFrame([(1, 3, 0)], keyed.schema))
-    keyed.recover()
-    assert sorted(keyed.read().collect()) == [(1, 3, 0), (2, 2, 0), (3, 1, 1)]
+    keyed.upsert(versions(spark, 3, 1, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_commit", stop)
+        for write in (keyed.compact, lambda: keyed.upsert(versions(spark, 9, 1, 4))):
+            with pytest.raises(InterruptedError):
+                write()
+    restarted = replace(keyed)
+    restarted.upsert(versions(spark, 2, 2, 3))
+    assert sorted(restarted.read().collect()) == [(1, 3), (2, 2), (3, 1)]
