@@ -1,11 +1,11 @@
 """Unicode-aware string expressions for short texts."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldwise.functions.constants import lookup
+from foldwise.functions.word_lists import WordList
 
 # Java's \w and \s only know ASCII, so the Unicode classes are spelled out.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
@@ -75,44 +75,38 @@ def word_pieces(text: Column) -> Column:
     return matches(text, f"[{inside}]+|[^{inside}]+")
 
 
-def symbol_pieces(text: Column, symbols: Collection[str]) -> Column:
-    """Cut text so that every leftmost, longest occurrence of a symbol is a piece of its own."""
-    openers = {symbol[:1] for symbol in symbols}
-    plain = _escaped(chr(code) for code in range(128) if chr(code) not in openers)
-    composed = sorted((s for s in symbols if len(s) > 1), key=lambda s: (-len(s), s))
-    return matches(text, "|".join([f"[{plain}]+", *map(_escaped, composed), "(?s:.)"]))
+def replace_pieces(
+    pieces: Column, listed: WordList, separator: str = "", around: str = ""
+) -> Column:
+    """Join pieces into a text, replacing the listed ones, with ``around`` on either side."""
 
+    def replaced(piece: Column, replacement: Column) -> Column:
+        padded = F.concat(F.lit(around), replacement, F.lit(around)) if around else replacement
+        return F.coalesce(padded, piece)
 
-def replace_pieces(pieces: Column, table: Mapping[str, str], separator: str = "") -> Column:
-    """Join pieces into a text, replacing those that ``table`` lists."""
-    find = lookup(table)
-    replaced = F.transform(pieces, lambda piece: F.coalesce(find(piece), piece))
-    return F.concat_ws(separator, replaced)
+    return F.concat_ws(separator, listed.rewrite(pieces, replaced))
 
 
-def count_pieces(pieces: Column, table: Mapping[str, str]) -> Column:
-    """Number of pieces that ``table`` lists."""
-    find = lookup(table)
-    return F.size(F.filter(pieces, lambda piece: find(piece).isNotNull()))
+def count_pieces(pieces: Column, listed: WordList) -> Column:
+    """Number of pieces that are listed."""
+    return F.size(F.array_compact(listed.rewrite(pieces, lambda _, replacement: replacement)))
 
 
-def drop_pieces(pieces: Column, unwanted: Collection[str]) -> Column:
-    """The pieces that are not unwanted, in order and with their repeats."""
-    find = lookup(dict.fromkeys(sorted(unwanted), ""))
-    return F.filter(pieces, lambda piece: find(piece).isNull())
+def drop_pieces(pieces: Column, unwanted: WordList, exceptions: Collection[str] = ()) -> Column:
+    """The pieces that are not unwanted, or are exceptions, in order and with their repeats."""
 
+    def kept(piece: Column, replacement: Column) -> Column:
+        return F.when(replacement.isNull() | piece.isin(sorted(exceptions)), piece)
 
-def style_measures(text: Column, emoji: Collection[str]) -> dict[str, Column]:
+    return F.array_compact(unwanted.rewrite(pieces, kept))
+
+
+def style_measures(text: Column, emoji: WordList) -> dict[str, Column]:
     """The nine ``STYLE_MEASURES`` of a raw text. Emoji are counted by code point."""
-    length = F.length(text)
-    single_emoji = "".join(sorted(symbol for symbol in emoji if len(symbol) == 1))
+    length, single_emoji = F.length(text), emoji.single_characters()
     return {
         "char_count": length,
         **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in STYLE_PATTERNS.items()},
         "uppercase_ratio": F.regexp_count(text, F.lit(r"\p{Lu}")) / (length + 1),
         "emoji_count": length - F.length(F.translate(text, single_emoji, "")),
     }
-
-
-def _escaped(characters: Iterable[str]) -> str:
-    return "".join(f"\\x{{{ord(character):x}}}" for character in characters)

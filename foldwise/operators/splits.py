@@ -52,7 +52,7 @@ def chronological_split(
 
 
 def stratified_split(
-    df: DataFrame,
+    stored: DataFrame,
     shares: Mapping[str, int] | Mapping[int, int] = STRATIFIED_SHARES,
     seed: int = SEED,
     key: str = "id",
@@ -65,19 +65,17 @@ def stratified_split(
     rounded down, so the result does not depend on the order or layout of the input.
 
     No class is ever sorted or shuffled. Once the last row of each part is known, a row's part is
-    a comparison with those few constants.
+    a comparison with those few constants. Finding them reads the keys and labels three times.
     """
     ticket = _ticket(key, seed)
     *reached, whole = accumulate(shares.values())
-    tickets = materialize(df.select(label, key)).select(
-        F.col(label).cast("string").alias("label"), ticket.alias("ticket")
-    )
+    tickets = stored.select(F.col(label).cast("string").alias("label"), ticket.alias("ticket"))
     cuts = constant(_last_tickets(tickets, reached, whole), "map<string, array<string>>")
     own_cuts = cuts[F.col(label).cast("string")]
     *leading, final = shares
     choices = [F.when(F.col("_ticket") <= own_cuts[cut], name) for cut, name in enumerate(leading)]
     return (
-        df.withColumn("_ticket", ticket)
+        stored.withColumn("_ticket", ticket)
         .withColumn(output, F.coalesce(*choices, F.lit(final)))
         .drop("_ticket")
     )

@@ -12,7 +12,7 @@ from foldwise.operators.splits import split_sizes, stratified_split
 from foldwise.operators.terms import LONGEST_NGRAM, ngrams, top_words
 from foldwise.reporting import Reports
 from foldwise.sources.tables import load_table
-from foldwise.workspace import materialize, new_folder
+from foldwise.workspace import new_folder, stash
 
 LENGTH_BINS = 40
 TOP_WORDS = 20
@@ -36,6 +36,11 @@ def load_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_tweets(load_table(spark, data_dir, "tweets"))
 
 
+def stash_labelled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The labelled tweets' ``id``, ``label`` and other ``columns``, stored for repeated reading."""
+    return stash(load_labelled(spark, data_dir).select("id", "label", *columns), "labelled-tweets")
+
+
 def sentiment_balance(labelled: DataFrame) -> DataFrame:
     """Count, share and balancing weight of each class."""
     name = sentiment_of(F.col("label")).alias("sentiment")
@@ -73,7 +78,7 @@ def tweet_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled tweet's side of a reproducible 70/15/15 split within its class."""
-    split = stratified_split(materialize(load_labelled(spark, data_dir).drop("text")))
+    split = stratified_split(stash_labelled(spark, data_dir))
     Reports(spark, new_folder(spark, "tweet-split")).write(splits=split_sizes(split))
     return split
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldwise.functions.sentiment import label_of
+from foldwise.models.classifiers import Logistic
 from foldwise.plans.trips.bundle import ModelBundle
 from foldwise.plans.trips.scoring import PREDICTION, score_unlabelled
 from foldwise.plans.trips.training import train_standard_bundle
@@ -75,8 +76,8 @@ def stream_trip_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tweet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic sentiment model, then score all tweets as a stream."""
     model_path, output_dir = new_folder(spark, "tweet-model"), new_folder(spark, "tweet-stream")
-    lexicon = load_lexicon(spark, data_dir)
-    SentimentBundle.fit(load_table(spark, data_dir, "tweets"), lexicon).save(spark, model_path)
+    history, lexicon = load_table(spark, data_dir, "tweets"), load_lexicon(spark, data_dir)
+    SentimentBundle.fit(history, lexicon, {"logistic": Logistic()}).save(spark, model_path)
     tweets = stream_table(spark, data_dir, "tweets")
     start_tweet_scoring(tweets, model_path, output_dir).awaitTermination()
     return tweet_predictions(spark, output_dir)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from foldwise.models.classifiers import Logistic
 from foldwise.models.regressors import boosted_trees
 from foldwise.plans.trips.scoring import score_trips
 from foldwise.plans.trips.training import fit_bundle
@@ -123,7 +124,7 @@ def test_trips_are_scored_once_and_as_in_a_batch(spark, awkward_data, tmp_path,
 def test_tweets_are_scored_once_and_as_in_a_batch(spark, awkward_data, tmp_path, deliver):
     output, saved = str(tmp_path / "output"), str(tmp_path / "model")
     tweets = load_table(spark, awkward_data, "tweets")
-    bundle = SentimentBundle.fit(tweets, load_lexicon(spark, awkward_data))
+    bundle = SentimentBundle.fit(tweets, load_lexicon(spark, awkward_data), {"one": Logistic()})
     bundle.save(spark, saved)
     for delivery in range(DELIVERIES):
         scoring.start_tweet_scoring(deliver("tweets", delivery), saved, output).awaitTermination()

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from foldwise.functions.text import STYLE_MEASURES
+from foldwise.functions.word_lists import InlineWords, StoredWords
 from foldwise.operators.cleaning import clean_text, expand_contractions_and_emoji
 from foldwise.operators.sketches import frequent_items
 from foldwise.operators.terms import ngrams
@@ -12,9 +13,10 @@ from foldwise.operators.tfidf import Vocabulary
 from foldwise.plans.tweets import corpus, features
 from foldwise.plans.tweets.sql import TWEET_STYLE_FEATURES
 from foldwise.sources.lexicon import Lexicon, built_in_lexicon
+from foldwise.streaming.runtime import read_stream, start
 from tests import brute_force
 from tests.compare import assert_same_rows, frame, run_sql
-from tests.tables import LEXICON, lexicon_rows, read_rows, table
+from tests.tables import AWKWARD_TEXTS, LEXICON, lexicon_rows, read_rows, table, write_table
 
 
 @pytest.fixture(scope="module")
@@ -60,25 +62,42 @@ def test_built_in_lexicon(spark):
     assert result == ["oh god cannot not great grinning_face"]
 
 
-@pytest.mark.parametrize("lemmas_inline", [True, False])
-def test_cleaning_jumbled_text(spark, lemmas_inline):
+def test_built_in_lemmas(spark):
+    result = cleaned(spark, ["Children's parties, kisses, days, movies"], built_in_lexicon(spark))
+    assert result == ["child party kiss day movie"]
+    assert all(count > 0 for _, count in built_in_lexicon(spark).entry_counts().collect())
+
+
+@pytest.mark.parametrize(("max_inline", "kind"), [(10**6, InlineWords), (0, StoredWords)])
+def test_cleaning_jumbled_text(spark, max_inline, kind):
     # Deliberately garbled text, made up for the test.
     pieces = [term for entries in LEXICON.values() for term in entries]
     pieces += ["rt", "RT", "www", "http", "İ", "ΟΔΟΣ", "é", *"@#'’_.1٣²  \n\x85\x1f "]
     rng = random.Random(5)
     jumbled = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
-    limit = len(lexicon_rows()) - (not lemmas_inline)
-    lexicon = Lexicon.from_table(table(spark, "lexicon", lexicon_rows()), limit)
-    assert (lexicon.lemmas is not None) == lemmas_inline
+    lexicon = Lexicon.from_table(table(spark, "lexicon", lexicon_rows()), max_inline=max_inline)
+    assert all(isinstance(words, kind) for words in lexicon.lists.values())
 
     assert cleaned(spark, jumbled, lexicon) == [brute_force.clean(t, LEXICON) for t in jumbled]
     expanded = expand_contractions_and_emoji(texts(spark, jumbled), lexicon).orderBy("id").collect()
     assert [row[2:] for row in expanded] == [brute_force.expand(t, LEXICON) for t in jumbled]
 
 
-def test_oversized_lexicon_is_refused(spark):
-    with pytest.raises(ValueError, match="at most 3 entries"):
-        Lexicon.from_table(table(spark, "lexicon", lexicon_rows()), max_entries=3)
+def test_a_stream_is_cleaned_with_lists_of_any_length(spark, tmp_path):
+    lexicon = Lexicon.from_table(table(spark, "lexicon", lexicon_rows()), max_inline=0)
+    rows = [{"id": number, "text": text} for number, text in enumerate([*AWKWARD_TEXTS, None])]
+    stream = read_stream(spark, write_table(tmp_path, "tweets", rows), "tweets")
+    writer = clean_text(stream, lexicon).writeStream.format("memory").queryName("cleaned")
+    start(spark, writer, str(tmp_path), interval=None).awaitTermination()
+    assert dict(spark.table("cleaned").select("id", "clean_text").collect()) == {
+        row["id"]: brute_force.clean(row["text"], LEXICON) for row in rows
+    }
+
+
+def test_only_the_wanted_kinds_are_loaded(spark, lexicon):
+    stored = Lexicon.from_table(table(spark, "lexicon", lexicon_rows()), ["emoji"], max_inline=0)
+    assert list(stored.lists) == ["emoji"]
+    assert stored["emoji"].single_characters() == lexicon["emoji"].single_characters()
 
 
 def test_rewritten_corpus(spark, data_dir):

@@ -1,5 +1,6 @@
 import csv
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -7,8 +8,12 @@ import pytest
 from foldwise.functions.sentiment import PROBABILITY_COLUMNS, SENTIMENTS
 from foldwise.models.boosting import BoostedTrees
 from foldwise.models.classifiers import Logistic
+from foldwise.models.svm import CalibratedSvm
+from foldwise.models.voting import Vote
 from foldwise.plans.tweets import classifiers, scores
+from foldwise.plans.tweets.bundle import SentimentBundle
 from foldwise.plans.tweets.corpus import load_labelled
+from foldwise.plans.tweets.prediction import predict_sentiment
 from foldwise.plans.tweets.sentiment_job import run_sentiment_job
 from foldwise.reporting import Reports
 from foldwise.sources.tables import load_table, table_path
@@ -111,6 +116,39 @@ def test_second_tier_falls_back_on_the_first_when_no_tweet_is_embedded(spark, tm
     assert Reports(spark, str(tmp_path)).read("blend").first().alpha == 0
 
 
+def test_a_saved_vote_is_the_mean_of_three_models_and_scores_delivered_lines(spark, tmp_path):
+    tweets, model_path = random_tweets(random.Random(4), 200), str(tmp_path / "model")
+    methods = {
+        "logistic": Logistic(),
+        "svm": CalibratedSvm(max_iterations=10),
+        "boosted": BoostedTrees(max_rounds=3),
+    }
+    source = write_table(tmp_path, "tweets", tweets)
+    exported = frame(run_sentiment_job(spark, source, str(tmp_path), methods=methods).sort("id"))
+    bundle, columns = SentimentBundle.load(spark, model_path), list(PROBABILITY_COLUMNS)
+    texts = spark.createDataFrame(exported[["id", "text"]])
+    alone = [
+        frame(replace(bundle, vote=Vote({name: member}, 3)).score(texts).sort("id"))[columns].values
+        for name, member in bundle.vote.members.items()
+    ]
+    assert len({probabilities.tobytes() for probabilities in alone}) == 3
+    assert exported[columns].values == pytest.approx(np.mean(alone, axis=0))
+
+    # These records, the broken ones too, are made up for the test.
+    known = exported.text[0]
+    with open(tmp_path / "delivered.csv", "w", newline="", encoding="utf-8") as file:
+        for polarity, text in [(4, known), (4, known), (1, known), (0, "?"), (0, "")]:
+            csv.writer(file).writerow([polarity, 7, "", "", "", text])
+        file.write("cut,off\n")
+    output = str(tmp_path / "new")
+    scored = frame(predict_sentiment(spark, file.name, model_path, output, "UTF-8").sort("line_no"))
+    assert list(scored.line_no) == [1, 2, 3, 4] and list(scored.label.fillna(-1)) == [2, 2, -1, 0]
+    assert scored[columns].values[:3] == pytest.approx(np.tile(exported[columns].values[0], (3, 1)))
+    reports = Reports(spark, output)
+    assert sorted(reports.read("unscored").collect()) == [(1, "malformed"), (1, "unusable")]
+    assert reports.read("metrics").first().n == 3
+
+
 def test_second_tier_needs_embeddings(spark, small_data, tmp_path):
     with pytest.raises(ValueError, match="embeddings"):
         run_sentiment_job(spark, table_path(small_data, "tweets"), str(tmp_path), second_tier=True)
