@@ -1,12 +1,13 @@
 """A trained duration model with everything that scoring needs to know about it."""
 
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from foldwise.plans.trips.features import DEFAULT_MEAN_DURATION, FEATURE_LISTS, FillValues
-from foldwise.sources.files import read_records, write_records
+from foldwise.sources.files import children, read_records, touch, write_records
 
 
 @dataclass(frozen=True)
@@ -23,11 +24,30 @@ class ModelBundle:
         settings = FEATURE_LISTS | {"features": self.features} | asdict(self.fill)
         write_records(spark, [settings], f"{path}/settings")
 
+    def deploy(self, spark: SparkSession, path: str) -> None:
+        """Put this bundle into service at ``path``, keeping the earlier ones.
+
+        It is written in full before an empty marker file names it, so a stop at any point leaves
+        either the old bundle in service or the new one.
+        """
+        name = f"{len(_releases(spark, path)) + 1:06}-{uuid.uuid4().hex}"
+        self.save(spark, f"{path}/bundles/{name}")
+        touch(spark, f"{path}/releases/{name}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
-        """Read a saved bundle; one without a mean duration gets the default of 800 seconds."""
+        """Read the bundle in service at ``path``: the one deployed last, or else saved, there.
+
+        A bundle without a mean duration gets the default of 800 seconds.
+        """
+        if releases := _releases(spark, path):
+            path = f"{path}/bundles/{releases[-1]}"
         [settings] = read_records(spark, f"{path}/settings")
         fill = FillValues(
             settings.get("mean_duration") or DEFAULT_MEAN_DURATION, settings.get("mean_speed")
         )
         return cls(PipelineModel.load(f"{path}/model"), tuple(settings["features"]), fill)
+
+
+def _releases(spark: SparkSession, path: str) -> list[str]:
+    return [marker.rpartition("/")[2] for marker in children(spark, f"{path}/releases")]

@@ -15,13 +15,13 @@ from foldwise.operators.splits import TRAIN, chronological_split, part, split_or
 from foldwise.reporting import Reports
 from foldwise.sources.files import write_records
 from foldwise.sources.tables import load_table, store_table
-from foldwise.workspace import materialize, new_folder
+from foldwise.workspace import materialize, new_folder, stash
 
 TARGET = "trip_duration"
 PICKUP_ORDER = ("pickup_datetime", "id")
 COORDINATES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
 
-# Trips outside these durations, in seconds, are meter errors.
+# Unless a job is told otherwise, trips outside these durations, in seconds, are meter errors.
 MIN_DURATION = 60
 MAX_DURATION = 7200
 # Stands in for the mean training duration when none is known.
@@ -70,6 +70,14 @@ FEATURE_LISTS = {
 }
 
 
+@dataclass(frozen=True)
+class DurationLimits:
+    """The shortest and the longest plausible trip, in seconds."""
+
+    shortest: int = MIN_DURATION
+    longest: int = MAX_DURATION
+
+
 @dataclass(frozen=True)
 class FillValues:
     """What history features hold where there is too little history."""
@@ -83,9 +91,9 @@ class FillValues:
         return cls(*trips.agg(F.avg(TARGET), F.avg(speed())).first())
 
 
-def has_plausible_duration() -> Column:
-    """True for trips of one minute to two hours."""
-    return F.col(TARGET).between(MIN_DURATION, MAX_DURATION)
+def has_plausible_duration(limits: DurationLimits = DurationLimits()) -> Column:
+    """True for trips within the limits, by default those of one minute to two hours."""
+    return F.col(TARGET).between(limits.shortest, limits.longest)
 
 
 def distance_km() -> Column:
@@ -98,9 +106,9 @@ def speed() -> Column:
     return F.try_divide("distance_km", TARGET)
 
 
-def drop_outliers(trips: DataFrame) -> DataFrame:
+def drop_outliers(trips: DataFrame, limits: DurationLimits = DurationLimits()) -> DataFrame:
     """The rows with a plausible duration."""
-    return trips.where(has_plausible_duration())
+    return trips.where(has_plausible_duration(limits))
 
 
 def with_measures(trips: DataFrame) -> DataFrame:
@@ -165,10 +173,22 @@ def with_history(
     Earlier means picked up earlier, so a trip may see the duration of one still under way; see
     ``completed_history`` for the stricter form.
     """
+    return fill_history(unfilled_history(ordered, features), fill, features)
+
+
+def unfilled_history(ordered: Ordered, features: Sequence[HistoryFeature] = HISTORY) -> DataFrame:
+    """Add statistics of earlier trips, null where history is too short."""
     if any(isinstance(feature, Expanding) for feature in features):
         ordered = ordered.transform(with_history_inputs)
+    return add_history(ordered, features)
+
+
+def fill_history(
+    trips: DataFrame, fill: FillValues, features: Sequence[HistoryFeature] = HISTORY
+) -> DataFrame:
+    """Replace the nulls of :func:`unfilled_history`."""
     defaults = _history_defaults(fill.mean_duration, F.lit(fill.mean_speed))
-    return add_history(ordered, features).withColumns(
+    return trips.withColumns(
         {feature.name: F.coalesce(feature.name, defaults[feature.name]) for feature in features}
     )
 
@@ -182,12 +202,24 @@ def with_fallback_history(trips: DataFrame, mean_duration: float) -> DataFrame:
     return trips.withColumns(_history_defaults(mean_duration, F.col("distance_km") / mean_duration))
 
 
-def build_feature_table(trips: DataFrame) -> tuple[DataFrame, FillValues]:
+def feature_table(split: Ordered, fill: FillValues) -> DataFrame:
+    """All twenty features of ordered trips that have a ``split``."""
+    table = with_calendar_features(with_history(split, fill))
+    return table.select("id", "pickup_datetime", "split", *ALL_FEATURES, TARGET)
+
+
+def build_feature_table(
+    trips: DataFrame, limits: DurationLimits = DurationLimits()
+) -> tuple[DataFrame, FillValues]:
     """Split raw trips and add all twenty features, filled from the training trips only."""
-    ordered = split_ordered(in_pickup_order(drop_outliers(trips)))
-    fill = FillValues.measure(part(ordered.rows, TRAIN))
-    table = with_calendar_features(with_history(ordered, fill))
-    return table.select("id", "pickup_datetime", "split", *ALL_FEATURES, TARGET), fill
+    split = split_ordered(in_pickup_order(drop_outliers(trips, limits)))
+    fill = FillValues.measure(part(split.rows, TRAIN))
+    return feature_table(split, fill), fill
+
+
+def stash_by_split(table: DataFrame) -> DataFrame:
+    """Store a feature table, so that each reader scans only its own split and columns."""
+    return stash(table, "trip-features", partition="split")
 
 
 def store_feature_table(trips: DataFrame, output_dir: str) -> DataFrame:

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from foldwise.models.regressors import MLlibRegressor, boosted_trees, predict
 from foldwise.operators.metrics import regression_metrics
+from foldwise.operators.ordering import Ordered
 from foldwise.operators.reshape import stack_columns
-from foldwise.operators.splits import TRAIN, VAL, part, split_spans
+from foldwise.operators.splits import TRAIN, VAL, part, split_ordered, split_spans
 from foldwise.plans.trips.bundle import ModelBundle
 from foldwise.plans.trips.features import (
     ALL_FEATURES,
     TARGET,
-    build_feature_table,
+    DurationLimits,
+    FillValues,
+    drop_outliers,
+    feature_table,
+    in_pickup_order,
+    stash_by_split,
     with_fallback_history,
 )
 from foldwise.plans.trips.profile import outlier_audit
@@ -23,21 +29,34 @@ MIN_LEAF_ROWS = 5
 
 
 def fit_bundle(
-    trips: DataFrame, regressor: MLlibRegressor | None = None
+    trips: DataFrame,
+    regressor: MLlibRegressor | None = None,
+    limits: DurationLimits = DurationLimits(),
 ) -> tuple[ModelBundle, DataFrame]:
-    """Fit on the earliest 80% of plausible trips; return the bundle and the feature table.
+    """Fit on the earliest 80% of plausible trips; return the bundle and the stored feature table.
 
     The default regressor is 300 boosted trees of depth 4 with at least five rows per leaf.
     """
-    table, fill = build_feature_table(trips)
-    table = materialize(table)
+    return fit_split(split_ordered(in_pickup_order(drop_outliers(trips, limits))), regressor)
+
+
+def fit_split(
+    split: Ordered, regressor: MLlibRegressor | None = None
+) -> tuple[ModelBundle, DataFrame]:
+    """Like :func:`fit_bundle`, for trips that are already ordered and split."""
+    fill = FillValues.measure(part(split.rows, TRAIN))
+    table = stash_by_split(feature_table(split, fill))
     regressor = regressor or boosted_trees(min_leaf_rows=MIN_LEAF_ROWS)
     model = regressor.fit(part(table, TRAIN), ALL_FEATURES, TARGET)
     return ModelBundle(model, ALL_FEATURES, fill), table
 
 
 def train_duration_model(
-    spark: SparkSession, trips_path: str, model_path: str, regressor: MLlibRegressor | None = None
+    spark: SparkSession,
+    trips_path: str,
+    model_path: str,
+    regressor: MLlibRegressor | None = None,
+    limits: DurationLimits = DurationLimits(),
 ) -> DataFrame:
     """Read trips, fit, save the bundle with its reports, and return the validation predictions.
 
@@ -45,8 +64,8 @@ def train_duration_model(
     """
     trips = read_trips(spark, trips_path)
     reports = Reports(spark, model_path)
-    reports.write(outliers=outlier_audit(trips))
-    fitted, table = fit_bundle(trips, regressor)
+    reports.write(outliers=outlier_audit(trips, limits))
+    fitted, table = fit_bundle(trips, regressor, limits)
     fitted.save(spark, model_path)
     saved = ModelBundle.load(spark, model_path)
 

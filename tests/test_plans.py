@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from foldwise import workspace
+from foldwise.models.regressors import boosted_trees
 from foldwise.operators.history import add_history
 from foldwise.parallel import MAX_ROWS_PER_FIT_TASK, fit_partitions
 from foldwise.plans.sales import backtests, folds
 from foldwise.plans.sales import features as sales_features
-from foldwise.plans.trips import evaluation
+from foldwise.plans.trips import evaluation, training
 from foldwise.plans.trips import features as trip_features
 from foldwise.plans.tweets import corpus
 from foldwise.plans.tweets import features as tweet_features
@@ -78,8 +79,8 @@ def test_series_are_brought_together_once_after_copies_are_gone(spark, small_dat
 
 
 def test_fit_partitions_grow_with_the_table(spark):
-    assert fit_partitions(spark, 0) == fit_partitions(spark, 100) == 1
-    assert fit_partitions(spark, 10**12) * MAX_ROWS_PER_FIT_TASK == 10**12
+    assert fit_partitions(0) == fit_partitions(100) == 1
+    assert fit_partitions(10**12) * MAX_ROWS_PER_FIT_TASK == 10**12
 
 
 def test_intermediate_results_go_to_the_named_shared_folder(spark):
@@ -88,9 +89,20 @@ def test_intermediate_results_go_to_the_named_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_without_a_named_folder_they_go_to_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="all executors share"):
-        workspace.materialize(spark.range(1))
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert workspace.shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_readers_of_the_feature_table_scan_only_their_part(spark, small_data, plan_of):
+    _, table = training.fit_bundle(load_table(spark, small_data, "trips"), boosted_trees(trees=1))
+    plan = plan_of(table.where("split = 'val'").select("distance_km"))
+    assert re.search(r"PartitionFilters: .*split#\d+ = val", plan)
+    assert "ReadSchema: struct<distance_km:double>" in plan
+
+
+def test_term_weights_read_the_stored_tweets_instead_of_the_source(spark, small_data):
+    files = tweet_features.tweet_tfidf(spark, small_data).inputFiles()
+    assert files and not any(small_data in file for file in files)

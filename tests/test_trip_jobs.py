@@ -13,8 +13,14 @@ from foldwise.models.regressors import boosted_trees, random_forest
 from foldwise.models.ridge import Ridge
 from foldwise.plans.trips import backtests, experiments, late_arrivals, locations, scoring, sql
 from foldwise.plans.trips.bundle import ModelBundle
-from foldwise.plans.trips.features import ALL_FEATURES, BASE_FEATURES, build_feature_table
-from foldwise.plans.trips.training import measure_serving_gap, train_duration_model
+from foldwise.plans.trips.features import (
+    ALL_FEATURES,
+    BASE_FEATURES,
+    DurationLimits,
+    build_feature_table,
+)
+from foldwise.plans.trips.promotion import CANDIDATES, promote_if_better
+from foldwise.plans.trips.training import fit_bundle, measure_serving_gap, train_duration_model
 from foldwise.reporting import Reports
 from foldwise.sources.files import read_records, write_records
 from foldwise.sources.keyed_table import KeyedTable
@@ -95,7 +101,7 @@ def test_unlabelled_csv_is_scored_and_exported_in_order(spark, data_dir, trained
     rows = read_rows(data_dir, "new_trips")
     rows.append(trip("blank", 0, None, vendor_id=None, pickup_latitude=None))
     source = str(tmp_path / "new.csv")
-    to_arrow("new_trips", rows).to_pandas(integer_object_nulls=True).to_csv(source)
+    to_arrow("new_trips", rows).to_pandas().to_csv(source)
     scored = frame(scoring.predict_durations(spark, source, trained[0], str(tmp_path)).sort("seq"))
 
     assert list(scored.id) == ids_in_pickup_order(rows)
@@ -230,10 +236,80 @@ def test_late_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch, la
     stored = late_arrivals.history_table(spark, str(tmp_path / "history"))
     late_arrivals.load_history(trips.exceptAll(late), stored)
 
-    with monkeypatch.context() as stop_after_staging:
-        for step in ("_publish", "_discard"):
-            stop_after_staging.setattr(KeyedTable, step, lambda *_: None)
+    with monkeypatch.context() as stop_before_the_marker:
+        stop_before_the_marker.setattr(KeyedTable, "_commit", lambda *_: None)
         late_arrivals.merge_late_trips(late, stored)
     late_arrivals.merge_late_trips(late, stored)
+    segments = stored.segments()
+    late_arrivals.merge_late_trips(late, stored)
+    assert stored.segments() == segments
     result = stored.read().select("id", *late_arrivals.TRACKED, "merge_action")
     assert_matches_sql(result, sql.TRIP_HISTORY_LATE_MERGE, str(tmp_path))
+
+
+def test_a_late_merge_works_in_proportion_to_the_late_trips(spark, tmp_path, monkeypatch):
+    late_positions = set(random.Random(4).sample(range(20_000), 100))
+    rows = [
+        trip(f"t{n}", n, 60 + n % 997, store_and_fwd_flag="Y" if n in late_positions else "N")
+        for n in range(20_000)
+    ]
+    write_table(tmp_path, "trips", rows)
+    trips = load_table(spark, str(tmp_path), "trips")
+    stored = late_arrivals.history_table(spark, str(tmp_path / "history"))
+    late_arrivals.load_history(trips.where("store_and_fwd_flag = 'N'"), stored)
+
+    sorted_rows, add_history = [], late_arrivals.add_history
+
+    def counting(ordered, features):
+        sorted_rows.append(ordered.count)
+        return add_history(ordered, features)
+
+    monkeypatch.setattr(late_arrivals, "add_history", counting)
+    late_arrivals.merge_late_trips(trips.where("store_and_fwd_flag = 'Y'"), stored)
+    assert sorted_rows[0] <= 21 * 100 and 100 < stored.segments()[-1].rows <= 11 * 100
+    result = stored.read().select("id", *late_arrivals.TRACKED, "merge_action")
+    assert_matches_sql(result, sql.TRIP_HISTORY_LATE_MERGE, str(tmp_path))
+
+
+def test_training_takes_a_plain_csv_with_gaps_and_its_own_limits(spark, data_dir, tmp_path):
+    source, rows = str(tmp_path / "trips.csv"), read_rows(data_dir, "trips")
+    to_arrow("trips", [*rows, trip("gaps", 0, None, vendor_id=None)]).to_pandas().to_csv(source)
+    limits = DurationLimits(400, 900)
+    scored = frame(train_duration_model(spark, source, str(tmp_path), boosted_trees(2), limits))
+    assert len(scored) and scored.trip_duration.between(400, 900).all()
+    kept = Reports(spark, str(tmp_path)).read("outliers").first().rows_after
+    assert kept == sum(400 <= (row["trip_duration"] or 0) <= 900 for row in rows)
+
+
+def test_a_refit_is_deployed_only_if_it_is_strictly_best(spark, trips, data_dir, tmp_path):
+    model_path, source = str(tmp_path / "model"), table_path(data_dir, "trips")
+    fit_bundle(trips, boosted_trees(trees=1, depth=1))[0].save(spark, model_path)
+
+    def challenge(name, regressor):
+        return frame(promote_if_better(spark, source, model_path, str(tmp_path / name), regressor))
+
+    # What a deployment that stopped midway leaves behind.
+    (tmp_path / "model" / "bundles" / "000001-unfinished" / "model").mkdir(parents=True)
+    better = challenge("better", boosted_trees(trees=3))
+    assert better.promoted.all() and better.deployed.equals(better.refit)
+    decision = frame(Reports(spark, str(tmp_path / "better")).read("decision"))
+    errors = better[list(CANDIDATES)].sub(better.trip_duration, axis=0).abs().mean()
+    assert dict(zip(decision.candidate, decision.mae)) == pytest.approx(errors.to_dict())
+
+    equal = challenge("equal", boosted_trees(trees=3))
+    assert equal.refit.equals(equal.in_service) and not equal.promoted.any()
+    worse = challenge("worse", boosted_trees(trees=1, depth=1))
+    assert not worse.promoted.any() and worse.deployed.equals(worse.in_service)
+    assert sorted(worse.deployed) == sorted(better.refit)
+
+
+def test_promotion_baselines_come_from_the_daily_means_of_training_trips(spark, trained, tmp_path):
+    days = [0, 0, 1, 2, 2, 2, 3, 3, 3, 3, 3, 3, 3, 8, 11]
+    durations = [60, 140, 200, 300, 300, 300, *[400] * 6, 7000, 900, 1200]
+    rows = [trip(f"t{n:02}", 1440 * days[n], durations[n]) for n in range(15)]
+    source, model_path = write_table(tmp_path, "trips", rows), str(tmp_path / "model")
+    ModelBundle.load(spark, trained[0]).save(spark, model_path)
+    result = promote_if_better(spark, source, model_path, str(tmp_path), boosted_trees(trees=1))
+    baselines = frame(result.sort("id"))[["naive", "seasonal_naive", "trend"]].round(6)
+    assert baselines.values.tolist() == [[400, 400, 400], [400, 200, 900], [400, 400, 1200]]
+    assert not result.first().promoted
