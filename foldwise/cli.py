@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from foldwise.models import logistic
 from foldwise.models.regressors import boosted_trees, random_forest
 from foldwise.models.ridge import Ridge
+from foldwise.operators.folds import HORIZON_DAYS
 from foldwise.plans.points.logistic import fit_and_evaluate
+from foldwise.plans.sales import outlook
 from foldwise.plans.sales.walk_forward import walk_forward
 from foldwise.plans.trips.backtests import retrain_backtest
 from foldwise.plans.trips.experiments import compare_regressors
+from foldwise.plans.trips.features import MAX_DURATION, MIN_DURATION, DurationLimits
+from foldwise.plans.trips.promotion import promote_if_better
 from foldwise.plans.trips.scoring import predict_durations
 from foldwise.plans.trips.training import train_duration_model
+from foldwise.plans.tweets.prediction import predict_sentiment
 from foldwise.plans.tweets.sentiment_job import run_sentiment_job
 from foldwise.reporting import Reports
 from foldwise.session import build_session
@@ -43,7 +48,12 @@ def load_tweets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the trip duration model and save its bundle."""
-    train_duration_model(spark, args.data, args.output)
+    train_duration_model(spark, args.data, args.output, limits=_limits(args))
+
+
+def promote_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit the trip duration model, and put it into service if it does better."""
+    promote_if_better(spark, args.data, args.model, args.output, limits=_limits(args))
 
 
 def predict_trips(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +63,7 @@ def predict_trips(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile trips and rank six regressors."""
-    compare_regressors(read_trips(spark, args.data), args.output)
+    compare_regressors(read_trips(spark, args.data), args.output, limits=_limits(args))
 
 
 def backtest_trips(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -75,6 +85,11 @@ def classify_tweets(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def predict_tweets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Classify delivered tweets with a saved sentiment model."""
+    predict_sentiment(spark, args.data, args.model, args.output, args.encoding)
+
+
 def fit_points(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a one-feature logistic classifier by gradient descent."""
     points = read_table(spark, args.data, "logit_points")
@@ -88,6 +103,16 @@ def forecast_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     walk_forward(read_table(spark, args.data, "daily_sales"), notices, args.output)
 
 
+def project_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast the days beyond the data, with intervals."""
+    daily_sales = read_table(spark, args.data, "daily_sales")
+    outlook.forecast_sales(daily_sales, args.output, args.horizon, args.level)
+
+
+def _limits(args: argparse.Namespace) -> DurationLimits:
+    return DurationLimits(args.min_seconds, args.max_seconds)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job; each takes ``--data`` and ``--output``."""
     parser = argparse.ArgumentParser(prog="foldwise")
@@ -100,11 +125,18 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
+    def add_with_limits(command: Command) -> argparse.ArgumentParser:
+        options = add(command)
+        options.add_argument("--min-seconds", type=int, default=MIN_DURATION, help="shortest trip")
+        options.add_argument("--max-seconds", type=int, default=MAX_DURATION, help="longest trip")
+        return options
+
     add(load_trips)
     add(load_tweets).add_argument("--encoding", default=TWEET_CSV_ENCODING)
-    add(train_trips)
+    add_with_limits(train_trips)
+    add_with_limits(promote_trips).add_argument("--model", required=True, help="bundle in service")
     add(predict_trips).add_argument("--model", required=True, help="output of train-trips")
-    add(compare_trips)
+    add_with_limits(compare_trips)
     backtest = add(backtest_trips)
     backtest.add_argument("--regressor", choices=REGRESSORS, default="ridge")
     backtest.add_argument("--period", choices=("week", "month"), default="month")
@@ -114,11 +146,17 @@ def build_parser() -> argparse.ArgumentParser:
     classify.add_argument("--header", action="store_true", help="the CSV names its columns")
     classify.add_argument("--encoding", default=TWEET_CSV_ENCODING)
     classify.add_argument("--multiline", action="store_true", help="CSV texts have line breaks")
+    predict = add(predict_tweets)
+    predict.add_argument("--model", required=True, help="the model that classify-tweets saved")
+    predict.add_argument("--encoding", default=TWEET_CSV_ENCODING)
     descent = add(fit_points)
     descent.add_argument("--rate", type=float, default=logistic.RATE)
     descent.add_argument("--steps", type=int, default=logistic.STEPS)
     descent.add_argument("--threshold", type=float, default=logistic.THRESHOLD)
     add(forecast_sales).add_argument("--notices", required=True, help="table of announcements")
+    project = add(project_sales)
+    project.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days to forecast")
+    project.add_argument("--level", type=float, default=outlook.INTERVAL_LEVEL)
     return parser
 
 

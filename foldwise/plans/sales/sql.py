@@ -231,3 +231,44 @@ SELECT category, week_start, {ERROR_COLUMNS}, baseline_mae,
     NOT early AND mae > 1.25 * baseline_mae AS alert
 FROM compared GROUP BY category, week_start, early, baseline_mae
 """
+
+SALES_LOOKAHEAD_AUDIT = """
+WITH days AS (
+    SELECT DISTINCT series_id, sales_date, category, sales, price FROM daily_sales
+), cutoffs AS (
+    SELECT DISTINCT sales_date AS cutoff
+    FROM days, (SELECT min(sales_date) + 182 AS first FROM days)
+    WHERE sales_date >= first AND (sales_date - first) % 28 = 0
+), versions AS (
+    SELECT cutoff, informed, series_id, category, sales_date - cutoff AS ahead,
+        if(informed OR ahead < 0, sales, NULL) AS sales,
+        if(informed OR ahead < 0, price, NULL) AS price
+    FROM days, cutoffs, (VALUES (true), (false)) AS kinds(informed)
+    WHERE informed OR sales_date <= cutoff
+), built AS (
+    SELECT cutoff, informed, series_id,
+        avg(sales) FILTER (ahead BETWEEN -7 AND -1) OVER own AS past_mean7,
+        avg(sales) FILTER (ahead BETWEEN -3 AND 3) OVER own AS centred_mean7,
+        price AS same_day_price,
+        avg(price) OVER own AS overall_price,
+        avg(sales) OVER kin AS category_mean,
+        avg(sales) FILTER (ahead < 0) OVER kin AS past_category_mean
+    FROM versions
+    WINDOW own AS (PARTITION BY cutoff, informed, series_id),
+        kin AS (PARTITION BY cutoff, informed, category)
+    QUALIFY ahead = 0
+), paired AS (
+    SELECT cutoff, feature,
+        max(value) FILTER (informed) AS whole, max(value) FILTER (NOT informed) AS known
+    FROM built UNPIVOT INCLUDE NULLS (value FOR feature IN (
+        past_mean7, centred_mean7, same_day_price, overall_price, category_mean, past_category_mean
+    ))
+    GROUP BY cutoff, feature, series_id
+)
+SELECT cutoff, feature, count(*) AS n,
+    count(*) FILTER (
+        (whole IS NULL) <> (known IS NULL) OR abs(whole - known) > 1e-9 * greatest(1, abs(whole))
+    ) AS n_changed,
+    n_changed > 0 AS has_leak
+FROM paired GROUP BY cutoff, feature
+"""

@@ -4,9 +4,12 @@ from datetime import datetime, time, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from foldwise.models.moments import Moments
-from foldwise.plans.sales import backtests, folds, holdout_models, walk_forward
+from foldwise.operators.lookahead import audit_lookahead
+from foldwise.plans.sales import backtests, folds, holdout_models, outlook, walk_forward
 from foldwise.reporting import Reports
 from foldwise.sources.tables import load_table
 from tests.compare import assert_same_rows, frame
@@ -131,3 +134,60 @@ def test_a_rerun_replaces_development_and_holdout(spark, tmp_path):
         rows = table(spark, "daily_sales", [sale(1, day, 1.0) for day in range(days)] * 2)
         stored = folds.reserve_holdout(rows, FIRST_SALES_DAY + timedelta(days - 28), str(tmp_path))
     assert (stored["development"].count(), stored["holdout"].count()) == (12, 28)
+
+
+def test_the_outlook_beats_the_latest_sales_and_covers_them(spark, medium_data, tmp_path):
+    daily_sales = load_table(spark, medium_data, "daily_sales")
+    result, days = frame(outlook.forecast_sales(daily_sales, str(tmp_path))), observed(medium_data)
+    assert (result.lower_bound <= result.forecast).all()
+    assert (result.forecast <= result.upper_bound).all()
+    for origin, rows in result.groupby("origin"):
+        recent = days[days.sales_date.between(origin - timedelta(27), origin)]
+        levels = recent.groupby("series_id").sales.mean()
+        assert rows.groupby("series_id").size().to_dict() == dict.fromkeys(levels.index, 28)
+        assert rows.groupby("series_id").forecast.mean().rank().corr(levels.rank()) > 0.8
+
+    tested, reports = result.dropna(subset="sales"), Reports(spark, str(tmp_path))
+    latest = days[days.sales_date <= result.origin.min()].groupby("series_id").sales.last()
+    errors = frame(reports.read("errors")).set_index("model").mae
+    assert errors.forecast == pytest.approx((tested.sales - tested.forecast).abs().mean())
+    assert errors.naive == pytest.approx((tested.sales - tested.series_id.map(latest)).abs().mean())
+    assert errors.idxmin() == "forecast" and len(errors) == 4
+    assert 0.8 < reports.read("intervals").first().coverage < 0.97
+
+
+def test_an_outlook_ignores_later_days_and_a_rerun_replaces_it(spark, tmp_path):
+    def run(later_sales):
+        rows = [sale(1, day, 10.0 + day % 7 if day < 50 else later_sales) for day in range(53)]
+        rows += [sale(2, 22, -4.0), sale(3, 21, 5.0), sale(4, 52, None)]
+        daily_sales = table(spark, "daily_sales", rows)
+        return frame(outlook.forecast_sales(daily_sales, str(tmp_path), horizon=3, level=0.5))
+
+    first, second = run(10.0), run(900.0)
+    rehearsals = [rows[rows.origin == rows.origin.min()] for rows in (first, second)]
+    assert_same_rows(*(rows.drop(columns="sales") for rows in rehearsals))
+    assert sorted(rehearsals[0].series_id) == [1, 1, 1, 2, 2, 2]
+    latest = second[second.origin == second.origin.max()].drop(columns="sales")
+    assert_same_rows(frame(spark.read.parquet(str(tmp_path / "forecasts"))), latest)
+
+
+def test_no_sales_give_no_outlook(spark, empty_data):
+    assert outlook.sales_forecast_job(spark, empty_data).isEmpty()
+
+
+def test_any_feature_builder_can_be_audited_for_lookahead(spark):
+    def build(days):
+        in_order = Window.partitionBy("series_id").orderBy("sales_date")
+        before, after = F.lag("sales").over(in_order), F.lead("sales").over(in_order)
+        return days.select(*KEY, before.alias("before"), after.alias("after"), "weather", "holiday")
+
+    rows = [sale(1, day, 1.0, weather="sun", holiday=1) for day in range(3)] + [sale(2, 1, 5.0)]
+    cutoffs = [FIRST_SALES_DAY + timedelta(day) for day in (1, 9)]
+    days, hidden = table(spark, "daily_sales", rows), ["sales", "weather"]
+    audit = audit_lookahead(days, build, KEY[:1], KEY[1], cutoffs, hidden)
+    assert sorted(audit.drop("cutoff").collect()) == [
+        ("after", 2, 1, True),
+        ("before", 2, 0, False),
+        ("holiday", 2, 0, False),
+        ("weather", 2, 1, True),
+    ]
