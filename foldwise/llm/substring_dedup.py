@@ -4,12 +4,15 @@ There is a window for every word of the corpus, far too many for a Spark row eac
 by hash into buckets of about a million and travel in compressed blocks, one per batch and target.
 So that blocks stay large, a batch is split among at most ``fan_out`` targets; more buckets than
 that are reached through further shuffles, as in a radix sort. Before every shuffle equal windows
-are reduced to their first occurrence, so a passage that is in every document is no hot key.
+are reduced to their first occurrence, so a passage that is in every document is no hot key. The
+windows found to repeat return the same way, in buckets of documents.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +36,9 @@ BUCKET_BASE = 0xC2B2AE3D27D4EB4F
 
 WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("bucket", "<u4")])
 
-# A shuffled row is either a `block` of windows that may yet prove to be the first of their kind,
-# or the `starts` of one document's windows that are known to repeat.
-ROWS = "target long, block binary, doc_id long, starts array<int>"
-ARROW_ROWS = pa.schema(
-    {
-        "target": pa.int64(),
-        "block": pa.binary(),
-        "doc_id": pa.int64(),
-        "starts": pa.list_(pa.int32()),
-    }
-)
+# A `block` holds windows that are known to be `repeats`, or else ones that may yet be the first.
+BLOCKS = "target long, repeats boolean, block binary"
+ARROW_BLOCKS = pa.schema({"target": pa.int64(), "repeats": pa.bool_(), "block": pa.binary()})
 
 
 def deduplicate_substrings(
@@ -67,17 +62,15 @@ def deduplicate_substrings(
     if window < 1 or fan_out < 2:
         raise ValueError("A window needs a word, and a shuffle two targets")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(size / text_bytes_per_bucket))
-    # A shuffle with a stride of n brings a window to a target in its bucket's run of n buckets.
-    strides = [1]
-    while strides[0] * fan_out < buckets:
-        strides.insert(0, strides[0] * fan_out)
+    route = _Route.to(max(1, math.ceil(size / text_bytes_per_bucket)), fan_out)
 
     corpus = texts(docs)
-    rows = corpus.mapInArrow(partial(_scan, window, buckets, strides[0]), ROWS)
-    for stride, next_stride in zip(strides, [*strides[1:], None]):
-        rows = rows.groupBy("target").applyInArrow(_merger(buckets, stride, next_stride), ROWS)
-    repeats = rows.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    blocks = corpus.mapInArrow(partial(_scan, window, route), BLOCKS)
+    for leg in range(len(route.strides)):
+        blocks = blocks.groupBy("target").applyInArrow(_sifter(route, leg), BLOCKS)
+    for leg in range(len(route.strides) - 1):
+        blocks = blocks.groupBy("target").applyInArrow(_forwarder(route, leg), BLOCKS)
+    repeats = blocks.groupBy("target").applyInArrow(_by_document, "doc_id long, starts array<int>")
     marked = corpus.join(repeats, "doc_id", "left").mapInArrow(
         partial(_mark, window), f"doc_id long, text string, n_words long, spans {SPANS}"
     )
@@ -102,6 +95,38 @@ def rolling_hashes(symbols: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:count]) * powers[window - 1 :]
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The shuffles to ``buckets`` buckets; one with a stride of n ends in the right run of n."""
+
+    buckets: int
+    strides: tuple[int, ...]
+
+    @classmethod
+    def to(cls, buckets: int, fan_out: int) -> "_Route":
+        strides = (1,)
+        while strides[0] * fan_out < buckets:
+            strides = (strides[0] * fan_out, *strides)
+        return cls(buckets, strides)
+
+    def send(self, windows: np.ndarray, leg: int, salt: int, repeats: bool = False) -> pa.Table:
+        """One block for each run of buckets; ``salt`` picks the target within the run."""
+        stride = self.strides[leg]
+        run, windows["bucket"] = np.divmod(windows["bucket"], stride)
+        keyed = np.sort(run.astype(np.int64) << 32 | np.arange(len(windows)))
+        run, windows = keyed >> 32, windows.take(keyed & 0xFFFFFFFF)
+        offsets = group_offsets(run)
+        blocks = [_encode(windows[first:end]) for first, end in pairwise(offsets)]
+        targets = run[offsets[:-1]] * stride + salt % stride
+        return pa.table([targets, [repeats] * len(blocks), blocks], schema=ARROW_BLOCKS)
+
+    def send_home(self, repeats: np.ndarray, salt: int) -> pa.Table:
+        """Start repeating windows on the way to the buckets of their documents."""
+        repeats = repeats[np.lexsort((repeats["start"], repeats["doc_id"]))]
+        repeats["hash"], repeats["bucket"] = 0, _scatter(repeats["doc_id"]) % self.buckets
+        return self.send(repeats, 0, salt, repeats=True)
+
+
 def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the place among the batch's words of every window."""
     counts = np.maximum(words.counts - window + 1, 0)
@@ -109,7 +134,7 @@ def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scan(
-    window: int, buckets: int, stride: int, batches: Iterable[pa.RecordBatch]
+    window: int, route: _Route, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for unordered in text_batches(batches):
         batch = unordered.sort_by("doc_id")
@@ -118,28 +143,40 @@ def _scan(
         symbols = words.hashes()
         windows = np.empty(len(place), WINDOW)
         windows["hash"] = rolling_hashes(symbols, window, IDENTITY_BASE)[place]
-        windows["bucket"] = (rolling_hashes(symbols, window, BUCKET_BASE)[place] >> 32) % buckets
+        second_hash = rolling_hashes(symbols, window, BUCKET_BASE)[place]
+        windows["bucket"] = (second_hash >> 32) % route.buckets
         windows["doc_id"], windows["start"] = doc_ids[row], place - words.offsets[row]
         firsts, repeats = _sift(windows)
-        yield _repeat_rows(repeats, buckets)
-        yield _block_rows(firsts, stride, salt=int(_scatter(doc_ids[:1])[0]))
+        salt = int(_scatter(doc_ids[:1])[0])
+        yield from route.send(firsts, 0, salt).to_batches()
+        yield from route.send_home(repeats, salt).to_batches()
 
 
-def _merger(buckets: int, stride: int, next_stride: int | None) -> Callable[[pa.Table], pa.Table]:
-    """What a target does with its rows: sift the windows, and send on any that are undecided."""
+def _sifter(route: _Route, leg: int) -> Callable[[pa.Table], pa.Table]:
+    """What a target does on the way out: sift the windows, and send on any that are undecided."""
 
-    def merge(rows: pa.Table) -> pa.Table:
+    def sift(rows: pa.Table) -> pa.Table:
         target = rows["target"][0].as_py()
-        blocks = (_decode(block.as_buffer()) for block in rows["block"].drop_null())
-        firsts, repeats = _sift(np.concatenate([np.empty(0, WINDOW), *blocks]))
-        sent = [_repeat_rows(repeats, buckets)]
-        if next_stride is not None:
-            firsts["bucket"] += target - target % stride
-            sent.append(_block_rows(firsts, next_stride, salt=target))
-        decided = rows.filter(rows["block"].is_null()).cast(ARROW_ROWS)
-        return pa.concat_tables([decided, pa.Table.from_batches(sent)])
+        firsts, repeats = _sift(_received(rows.filter(pc.invert(rows["repeats"]))))
+        sent = [rows.filter(rows["repeats"]).cast(ARROW_BLOCKS), route.send_home(repeats, target)]
+        if leg + 1 < len(route.strides):
+            sent.append(route.send(firsts, leg + 1, target))
+        return pa.concat_tables(sent)
+
+    return sift
 
-    return merge
+
+def _forwarder(route: _Route, leg: int) -> Callable[[pa.Table], pa.Table]:
+    """What a target does on the way back."""
+    return lambda rows: route.send(_received(rows), leg + 1, rows["target"][0].as_py(), True)
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    repeats = _received(rows)
+    repeats = repeats[np.argsort(repeats["doc_id"])]
+    offsets = group_offsets(repeats["doc_id"])
+    starts = list_array(offsets, repeats["start"].copy())
+    return pa.table({"doc_id": repeats["doc_id"][offsets[:-1]], "starts": starts})
 
 
 def _sift(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,28 +195,14 @@ def _sift(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_first[copies] = False
     # Of a document's own copies the one that starts first stands for all, however they arrived.
     starts = np.where(doc_ids == earliest, windows["start"][copies], np.iinfo(np.int32).max)
-    is_first[np.minimum.reduceat(starts.astype(np.int64) << 32 | copies, groups) & 0xFFFFFFFF] = True
+    leads = np.minimum.reduceat(starts.astype(np.int64) << 32 | copies, groups)
+    is_first[leads & 0xFFFFFFFF] = True
     return windows[is_first], windows[copies[doc_ids > earliest]]
 
 
-def _repeat_rows(repeats: np.ndarray, buckets: int) -> pa.RecordBatch:
-    repeats = repeats[np.lexsort((repeats["start"], repeats["doc_id"]))]
-    offsets = group_offsets(repeats["doc_id"])
-    doc_ids = repeats["doc_id"][offsets[:-1]]
-    starts = list_array(offsets, repeats["start"].copy())
-    columns = [_scatter(doc_ids) % buckets, pa.nulls(len(doc_ids), pa.binary()), doc_ids, starts]
-    return pa.record_batch(columns, ARROW_ROWS)
-
-
-def _block_rows(windows: np.ndarray, stride: int, salt: int) -> pa.RecordBatch:
-    """One block for each run of ``stride`` buckets; ``salt`` picks the target within the run."""
-    run, windows["bucket"] = np.divmod(windows["bucket"], stride)
-    keyed = np.sort(run.astype(np.int64) << 32 | np.arange(len(windows)))
-    run, windows = keyed >> 32, windows.take(keyed & 0xFFFFFFFF)
-    offsets = group_offsets(run)
-    blocks = [_encode(windows[first:end]) for first, end in zip(offsets, offsets[1:])]
-    absent = [pa.nulls(len(blocks), field.type) for field in list(ARROW_ROWS)[2:]]
-    return pa.record_batch([run[offsets[:-1]] * stride + salt % stride, blocks, *absent], ARROW_ROWS)
+def _received(rows: pa.Table) -> np.ndarray:
+    blocks = (_decode(block.as_buffer()) for block in rows["block"])
+    return np.concatenate([np.empty(0, WINDOW), *blocks])
 
 
 def _encode(windows: np.ndarray) -> bytes:
