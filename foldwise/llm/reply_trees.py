@@ -58,17 +58,20 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = ranked.where(F.col("branch") <= branches)
 
     path = ["conv_id", "branch", "leaf_id", "score"]
-    members = chosen.withColumn("leaf_id", F.col("message_id")).select(*path, "message_id")
-    for level in levels[:-1]:
-        both = F.array_compact(F.array("message_id", "ancestor"))
-        members = members.join(level.select(*KEY, "ancestor"), KEY, "left").select(
-            *path, F.explode(both).alias("message_id")
+    members = chosen.withColumns(
+        {"leaf_id": F.col("message_id"), "position": F.col("length") - 1}
+    ).select(*path, "message_id", "position")
+    # The longest jumps come first, so a short path stays a single row until the last joins.
+    for power in reversed(range(len(levels) - 1)):
+        jumps = levels[power].where(F.isnotnull("ancestor")).select(*KEY, "ancestor")
+        both = F.posexplode(F.array_compact(F.array("message_id", "ancestor")))
+        members = (
+            members.join(jumps, KEY, "left")
+            .select(*path, "position", both.alias("jumped", "message_id"))
+            .withColumn("position", F.col("position") - F.col("jumped") * 2**power)
         )
-    return (
-        members.join(totals.select(*KEY, (F.col("length") - 1).alias("position")), KEY)
-        .join(stored.select(*KEY, "role", "text"), KEY)
-        .select(*path, "position", "role", "text")
-    )
+    turns = members.join(stored.select(*KEY, "role", "text"), KEY)
+    return turns.select(*path, "position", "role", "text")
 
 
 def _clean(messages: DataFrame) -> DataFrame:
