@@ -82,7 +82,7 @@ def _outcome(text: Column, firsts: Column, window: int) -> Column:
         reaches = F.transform(repeats, lambda i: F.sequence(visible[i], visible[i + window - 1]))
         return F.array_distinct(F.flatten(reaches))
 
-    def judge(lines: Column) -> Column:
+    def examine(lines: Column) -> Column:
         numbers = _count_to(F.size(lines))
         visible = F.filter(numbers, lambda i: _trimmed(lines[i]) != "")
 
@@ -97,7 +97,7 @@ def _outcome(text: Column, firsts: Column, window: int) -> Column:
 
         return once(once(visible, covered), cut)
 
-    return once(F.split(text, "\n"), judge)
+    return once(F.split(text, "\n"), examine)
 
 
 def _stretches(ascending: Column) -> Column:
