@@ -14,7 +14,7 @@ from foldwise.models.batches import FAN_IN, reduce_batches
 from foldwise.models.binning import quantile_thresholds
 from foldwise.models.boosting import BoostedTrees
 from foldwise.models.calibration import fit_sigmoids
-from foldwise.models.classifiers import Classifier, Logistic, TrainingSet
+from foldwise.models.classifiers import Classifier, Logistic, TrainingSet, lay_out
 from foldwise.models.clusters import LocationClusters
 from foldwise.models.moments import Moments
 from foldwise.models.quantiles import fit_quantiles
@@ -206,7 +206,7 @@ def labelled_vectors(spark, labels, flipped=0.0):
         (n, label, Vectors.sparse(20, {int(cue): 1.0, int(rng.integers(3, 20)): 3.0}))
         for n, (label, cue) in enumerate(zip(labels, cues))
     ]
-    return spark.createDataFrame(rows, ["id", "label", "features"])
+    return lay_out(spark.createDataFrame(rows, ["id", "label", "features"]), len(rows))
 
 
 @pytest.mark.parametrize("method", [Logistic(), CalibratedSvm(), BoostedTrees(max_rounds=10)])
@@ -257,7 +257,7 @@ def test_boosting_keeps_the_rounds_up_to_the_best_validation_loss(spark):
 
 def dense_vectors(spark, values, labels):
     rows = from_columns(spark, id=range(len(labels)), label=labels.astype(int), x=list(values))
-    return rows.withColumn("features", array_to_vector("x"))
+    return lay_out(rows.withColumn("features", array_to_vector("x")), len(labels))
 
 
 def accuracy(scorer, rows):
