@@ -6,12 +6,14 @@ where there are some already. So no text can forge a turn, and every text can be
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.reply_trees import best_branches
+from foldwise.llm.spans import once
 
 
 @dataclass(frozen=True)
@@ -81,10 +83,13 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, loss_mask: Column) -> Column:
         """All the text under a loss mask, unescaped, with nothing between its spans."""
-        spans = F.transform(
-            loss_mask, lambda span: self.unescape(formatted.substr(span.start + 1, span.length))
-        )
-        return F.array_join(spans, "")
+
+        def texts(data: Column) -> Column:
+            # Unlike code points, bytes need not be counted from the start for each span.
+            cut = F.transform(loss_mask, lambda s: data.substr(s.start_byte + 1, s.n_bytes))
+            return F.transform(cut, lambda text: self.unescape(text.cast("string")))
+
+        return F.array_join(once(formatted.cast("binary"), texts), "")
 
     def _tails(self) -> str:
         return _any_of([marker[1:] for marker in self.markers])
@@ -96,7 +101,8 @@ def format_conversations(
     """Format the best ``branches`` paths of every reply tree, each as one conversation.
 
     Returns ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``formatted`` and ``loss_mask``. The
-    mask lists ``start`` (from 0) and ``length``, in code points, of each text of the trained role.
+    mask lists each text of the trained role: its ``start`` (from 0) and ``length`` in code points,
+    and its ``start_byte`` and ``n_bytes`` in UTF-8.
 
     Null roles and texts are empty, unknown roles are written out by name, and texts are never cut.
     :func:`foldwise.llm.reply_trees.best_branches` describes the input, and what becomes of ties,
@@ -114,9 +120,14 @@ def format_conversations(
     )
     whole = F.concat("opening", "text", "closing")
     so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    end = len(template.begin) + F.sum(F.length(whole)).over(so_far) - F.length("closing")
-    length = F.length("text").cast("long")
-    span = F.when(F.col("trained"), F.struct((end - length).alias("start"), length.alias("length")))
+
+    def extent(size: Callable[[Column], Column], start: str, length: str) -> list[Column]:
+        text, closing = size(F.col("text")).cast("long"), size(F.col("closing"))
+        end = size(F.lit(template.begin)) + F.sum(size(whole)).over(so_far) - closing
+        return [(end - text).alias(start), text.alias(length)]
+
+    fields = extent(F.length, "start", "length") + extent(F.octet_length, "start_byte", "n_bytes")
+    span = F.when(F.col("trained"), F.struct(*fields))
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
     return (
         turns.select(*path, "position", whole.alias("turn"), span.alias("span"))
