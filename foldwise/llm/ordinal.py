@@ -14,7 +14,9 @@ import pyarrow as pa
 from foldwise.llm.arrays import offsets_of
 
 MAX_ITERATIONS = 2000
-HISTORY = 10
+HISTORY = 50
+# A row's usual second derivative near the optimum, where most rows are graded with confidence.
+TYPICAL_CURVATURE = 0.005
 # A fit has converged when a step lowers its loss by less than this share.
 TOLERANCE = 1e-6
 
@@ -78,14 +80,19 @@ def fit_ordinal(
     keeps the thresholds finite and apart when a grade has no rows.
     """
     grades = np.append(grades, np.arange(levels))
+    # The search runs on centred features, in units that make the loss about equally curved.
+    means = rows.column_sums(np.ones(len(rows)), width) / len(grades)
+    squares = np.bincount(rows.features, np.square(rows.values), width) - len(grades) * means**2
+    spreads = np.append(np.maximum(squares, 0), [len(grades)] * (levels - 1))
+    units = 1 / np.sqrt(penalty + TYPICAL_CURVATURE * spreads)
 
     def thresholds_of(raw: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(raw[0], np.logaddexp(0, raw[1:])))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, raw = parameters[:width], parameters[width:]
+        weights, raw = np.split(parameters * units, [width])
         edges = np.concatenate([[-np.inf], thresholds_of(raw), [np.inf]])
-        scores = np.append(rows.dot(weights), np.zeros(levels))
+        scores = np.append(rows.dot(weights), np.zeros(levels)) - means @ weights
         above, below = scores - edges[grades], edges[grades + 1] - scores
         gaps = np.maximum(np.diff(edges), 1e-300)[grades]
         # A grade's probability is sigmoid(above) * sigmoid(below) * (1 - exp(-gap)).
@@ -93,11 +100,13 @@ def fit_ordinal(
         up, down, apart = _sigmoid(-above), _sigmoid(-below), np.exp(-gaps) / -np.expm1(-gaps)
         by_edge = np.bincount(grades, up + apart)[1:] - np.bincount(grades, down + apart)[:-1]
         by_raw = np.cumsum(by_edge[::-1])[::-1] * np.append(1, _sigmoid(raw[1:]))
-        by_weight = rows.column_sums((down - up)[:-levels], width) + penalty * weights
-        return losses.sum() + penalty / 2 * weights @ weights, np.append(by_weight, by_raw)
+        by_weight = rows.column_sums((down - up)[:-levels], width) - (down - up).sum() * means
+        gradient = np.append(by_weight + penalty * weights, by_raw) * units
+        return losses.sum() + penalty / 2 * weights @ weights, gradient
 
     best = _minimise(loss_and_gradient, np.zeros(width + levels - 1))
-    return best[:width], thresholds_of(best[width:])
+    weights, raw = np.split(best * units, [width])
+    return weights, thresholds_of(raw) + means @ weights
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
