@@ -65,7 +65,8 @@ def deduplicate_substrings(
     route = _Route.to(max(1, math.ceil(size / text_bytes_per_bucket)), fan_out)
 
     corpus = texts(docs)
-    blocks = corpus.mapInArrow(partial(_scan, window, route), BLOCKS)
+    # A window's way depends on its batch. Sorting makes a retried task form the same batches.
+    blocks = corpus.sortWithinPartitions("doc_id").mapInArrow(partial(_scan, window, route), BLOCKS)
     for leg in range(len(route.strides)):
         blocks = blocks.groupBy("target").applyInArrow(_sifter(route, leg), BLOCKS)
     for leg in range(len(route.strides) - 1):
@@ -120,6 +121,11 @@ class _Route:
         targets = run[offsets[:-1]] * stride + salt % stride
         return pa.table([targets, [repeats] * len(blocks), blocks], schema=ARROW_BLOCKS)
 
+    def forward(self, windows: np.ndarray, leg: int, target: int, repeats: bool) -> pa.Table:
+        """Send on windows that reached ``target``; blocks count buckets from their run's start."""
+        windows["bucket"] += target - target % self.strides[leg]
+        return self.send(windows, leg + 1, target, repeats)
+
     def send_home(self, repeats: np.ndarray, salt: int) -> pa.Table:
         """Start repeating windows on the way to the buckets of their documents."""
         repeats = repeats[np.lexsort((repeats["start"], repeats["doc_id"]))]
@@ -136,8 +142,7 @@ def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _scan(
     window: int, route: _Route, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for unordered in text_batches(batches):
-        batch = unordered.sort_by("doc_id")
+    for batch in text_batches(batches):
         words, doc_ids = split_words(batch["text"]), batch["doc_id"].to_numpy()
         row, place = _window_starts(words, window)
         symbols = words.hashes()
@@ -160,7 +165,7 @@ def _sifter(route: _Route, leg: int) -> Callable[[pa.Table], pa.Table]:
         firsts, repeats = _sift(_received(rows.filter(pc.invert(rows["repeats"]))))
         sent = [rows.filter(rows["repeats"]).cast(ARROW_BLOCKS), route.send_home(repeats, target)]
         if leg + 1 < len(route.strides):
-            sent.append(route.send(firsts, leg + 1, target))
+            sent.append(route.forward(firsts, leg, target, repeats=False))
         return pa.concat_tables(sent)
 
     return sift
@@ -168,7 +173,7 @@ def _sifter(route: _Route, leg: int) -> Callable[[pa.Table], pa.Table]:
 
 def _forwarder(route: _Route, leg: int) -> Callable[[pa.Table], pa.Table]:
     """What a target does on the way back."""
-    return lambda rows: route.send(_received(rows), leg + 1, rows["target"][0].as_py(), True)
+    return lambda rows: route.forward(_received(rows), leg, rows["target"][0].as_py(), repeats=True)
 
 
 def _by_document(rows: pa.Table) -> pa.Table:

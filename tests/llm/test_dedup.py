@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from foldwise.llm import substring_dedup
 from foldwise.llm.components import smallest_reachable
 from foldwise.llm.hamming import link_fingerprints, near_pairs
 from foldwise.llm.line_dedup import deduplicate_lines, drop_repeated_lines
@@ -92,6 +93,20 @@ def test_rolling_hashes_are_the_polynomials_of_their_windows():
     assert rolling_hashes(np.array(symbols, np.uint64), 4, 31).tolist() == expected
 
 
+def test_several_shuffles_bring_each_window_to_its_own_bucket():
+    route, windows = substring_dedup._Route.to(50, 4), np.zeros(500, substring_dedup.WINDOW)
+    windows["hash"] = windows["bucket"] = np.arange(500) % 50
+    sent = [route.send(windows, 0, salt=7)]
+    for leg in range(len(route.strides)):
+        assert max(map(len, sent)) <= 4
+        blocks = [rows.slice(i, 1) for rows in sent for i in range(len(rows))]
+        arrived = [(b["target"][0].as_py(), substring_dedup._received(b)) for b in blocks]
+        if route.strides[leg] > 1:
+            sent = [route.forward(some, leg, target, repeats=False) for target, some in arrived]
+    found = {target: some["hash"].tolist() for target, some in arrived}
+    assert found == {bucket: [bucket] * 10 for bucket in range(50)}
+
+
 @pytest.mark.parametrize(
     ("window", "options"),
     [(13, {}), (5, {"text_bytes_per_bucket": 20_000, "fan_out": 3}), (1, {})],
