@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from foldwise.llm.arrays import list_array, offsets_of, text_batches
 from foldwise.llm.corpus import texts, without
 from foldwise.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
-from foldwise.llm.text_features import hashed_features, size_feature
+from foldwise.llm.text_features import hashed_features
 from foldwise.sources.files import read_records, write_records
 from foldwise.workspace import stash
 
-JUNK, TOXIC, CLEAN = range(3)
+# Each further insult lowers a text's score, so toxic text needs the grade without a lower bound.
+TOXIC, JUNK, CLEAN = range(3)
 
 WIDTH = 1 << 20
 MAX_TRAINING_DOCS = 20_000
@@ -24,7 +25,7 @@ MAX_TRAINING_ENTRIES = 8_000_000
 PENALTY = 20.0
 # A feature is left out unless it sets some grade apart by this many standard errors. Beyond that
 # it is penalised less and less, up to the second value.
-EVIDENCE = (2.0, 12.0)
+EVIDENCE = (4.0, 12.0)
 FEATURE_BATCH_BYTES = 2 << 20
 
 
@@ -47,15 +48,15 @@ class QualityModel:
 
 
 def grade_labels(labels: DataFrame) -> DataFrame:
-    """Ratings from 0/1 ``quality`` and ``toxic`` labels: junk, then toxic prose, then clean prose.
+    """Ratings from 0/1 ``quality`` and ``toxic`` labels: toxic text, then junk, then clean prose.
 
     The grade is null if a label that would decide it is.
     """
-    sound = F.col("quality") == 1
+    harmless = F.col("toxic") == 0
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when(sound & (F.col("toxic") == 1), TOXIC)
-        .when(sound & (F.col("toxic") == 0), CLEAN)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(harmless & (F.col("quality") == 0), JUNK)
+        .when(harmless & (F.col("quality") == 1), CLEAN)
     )
     return labels.select("doc_id", grade.alias("grade"))
 
@@ -188,8 +189,6 @@ def _feature_scales(parts: list[SparseRows], grades: np.ndarray, width: int) ->
     for grade in np.unique(grades)[:-1]:
         contrast = _standard_errors(parts, grades >= grade, grades > grade, width)
         evidence = np.maximum(evidence, contrast)
-    # Size says nothing by itself, but it offsets the stems that a long text has by chance.
-    evidence[size_feature(width)] = np.mean(EVIDENCE)
     return np.clip(evidence, *EVIDENCE) - EVIDENCE[0]
 
 

@@ -10,14 +10,17 @@ from foldwise.llm.arrays import changes, owners
 from foldwise.llm.ordinal import SparseRows
 from foldwise.llm.words import split_words, xxh64
 
-WORD_SEED = 1
 SHAPE_SEED = 2
-# A word counts by being there, so that a few insults mark a text of any length. A shape counts by
-# the root of its share of the text, times this.
-SHAPE_WEIGHT = 4.0
-# A word's first so many characters are its stems, which its other forms are likely to share. A stem
-# counts by the root of its number of distinct words, so the empty one measures the whole text.
-STEM_LENGTHS = (0, 3, 5, 7)
+# Stems take the seeds after this one, so that a short word is not mistaken for a stem.
+WORD_SEED = 10
+# A word's first so many characters are its stems, which its other forms are likely to share.
+STEM_LENGTHS = (3, 5, 7)
+# A long text holds any word by chance, so beyond this many words counts shrink with its root.
+SHORT_TEXT_WORDS = 200
+# Further uses of a word or stem add nothing, so that common words do not drown out rare ones.
+SATURATION = 3.0
+# A shape counts by the root of its share of the text, times this.
+SHAPE_WEIGHT = 8.0
 # The shape of a word that equals the word before it.
 ECHO = b" echo"
 # These rules turn "McCoy's" into "AaAa'a" and "$1,200" into "$0,0".
@@ -41,24 +44,18 @@ def hashed_features(texts: pa.Array, width: int) -> SparseRows:
 
     bare = pc.ascii_trim(pc.utf8_lower(distinct), string.punctuation)
     forms = [bare, *(pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS)]
-    columns = np.stack([_columns(form, WORD_SEED, width) for form in forms], axis=1)
-    pairs = np.sort(row << 32 | word)
-    pairs = pairs[changes(pairs)]
-    entries = (pairs[:, None] >> 32) * width + columns.take(pairs & 0xFFFFFFFF, axis=0)
-    used, variety = np.unique(entries, return_counts=True)
+    columns = [_columns(form, seed, width) for seed, form in enumerate(forms, WORD_SEED)]
+    entries = row[:, None] * width + np.stack(columns, axis=1).take(word, axis=0)
+    used, uses = np.unique(entries, return_counts=True)
+    damped = uses / np.sqrt(1 + words.counts / SHORT_TEXT_WORDS)[used // width]
 
     places = np.searchsorted(used, shaped)
     row, features = np.divmod(np.insert(used, places, shaped), width)
-    values = np.insert(np.sqrt(variety, dtype=np.float32), places, shares)
+    values = np.insert(np.minimum(damped, SATURATION, dtype=np.float32), places, shares)
     offsets = np.searchsorted(row, np.arange(len(texts) + 1))
     return SparseRows(offsets, features.astype(np.int32), values)
 
 
-def size_feature(width: int) -> int:
-    """The column of the empty stem."""
-    return _columns(pa.array([""]), WORD_SEED, width)[0]
-
-
 def _columns(strings: pa.Array, seed: int, width: int) -> np.ndarray:
     coded = strings.view(pa.binary()).dictionary_encode()
     return (xxh64(coded.dictionary, seed) % width).astype(np.int64)[coded.indices.to_numpy()]

@@ -52,8 +52,8 @@ def test_held_out_documents_are_told_apart(corpus, model):
     held_out = corpus.where(F.col("doc_id") % 4 == 0)
     graded = quality.grade_documents(held_out, model).join(held_out, "doc_id")
     means = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade"))
-    (_, junk, lowest), (_, toxic, middle), (_, clean, highest) = sorted(means.collect())
-    assert junk < 0.03 and toxic < 0.25 and clean > 0.97
+    (_, toxic, lowest), (_, junk, middle), (_, clean, highest) = sorted(means.collect())
+    assert toxic < 0.03 and junk < 0.03 and clean > 0.99
     assert lowest < 0.2 and 0.8 < middle < 1.3 and highest > 1.9
 
 
@@ -97,5 +97,6 @@ def test_without_ratings_every_text_with_words_is_kept(spark, odd_docs):
 
 def test_labels_become_grades(spark):
     rows = [(1, 0, 0), (2, 0, None), (3, 1, 1), (4, 1, 0), (5, 1, None), (6, None, 0)]
+    rows += [(7, 0, 1), (8, None, 1)]
     grades = quality.grade_labels(table(spark, rows, "doc_id long, quality int, toxic int"))
-    assert by_id(grades, "grade") == {1: 0, 2: 0, 3: 1, 4: 2, 5: None, 6: None}
+    assert by_id(grades, "grade") == {1: 1, 2: None, 3: 0, 4: 2, 5: None, 6: None, 7: 0, 8: 0}
