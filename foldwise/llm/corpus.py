@@ -40,10 +40,15 @@ def documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, "doc_id", "text")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and ``text``, neither of them null."""
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of every row, with null texts made empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return spread(documents(docs.select(F.col("doc_id").cast("long"), text.alias("text"))))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+
+
+def texts(docs: DataFrame) -> DataFrame:
+    """One row per document, spread over all cores: ``doc_id`` and ``text``, neither one null."""
+    return documents(spread(id_and_text(docs)))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

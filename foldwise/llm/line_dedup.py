@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import documents, named, texts
+from foldwise.llm.corpus import documents, id_and_text, named
 from foldwise.llm.spans import once
 
 WINDOW_LINES = 3
@@ -23,7 +23,7 @@ def deduplicate_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     repeat. A null or empty text gives an empty one, of 0 lines. Rows without an id are left out,
     rows that share one count once, and other columns are ignored (see :mod:`foldwise.llm.corpus`).
     """
-    corpus = texts(docs)
+    corpus = documents(id_and_text(docs))
     joined = corpus.join(_first_windows(corpus, window), "doc_id", "left")
     outcome = _outcome(F.col("text"), F.col("firsts"), window)
     return joined.select("doc_id", F.inline(F.array(outcome)))
@@ -35,9 +35,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
     A document that loses all its visible lines is dropped. One that loses some gets its
     ``n_chars`` renewed, if there is such a column. The others, null texts too, stay untouched.
     """
-    rows = documents(docs).select(F.col("doc_id"), F.struct(*map(named, docs.columns)).alias("row"))
+    corpus = documents(docs)
+    rows = corpus.select("doc_id", F.struct(*map(named, docs.columns)).alias("row"))
     outcome = _outcome(F.coalesce(F.col("row.text"), F.lit("")), F.col("firsts"), window)
-    judged = rows.join(_first_windows(texts(docs), window), "doc_id", "left").select(
+    judged = rows.join(_first_windows(id_and_text(corpus), window), "doc_id", "left").select(
         "row", F.inline(F.array(outcome))
     )
     touched = F.col("n_removed") > 0
@@ -58,6 +59,8 @@ def _first_windows(corpus: DataFrame, window: int) -> DataFrame:
     All its other windows repeat. Finding them this way round needs no join on the hash, and the
     copies of a common window are reduced to one per task before they are shuffled.
     """
+    if window < 1:
+        raise ValueError("A window needs at least one line")
 
     def hashes(lines: Column) -> Column:
         return F.transform(

@@ -64,6 +64,14 @@ def test_later_line_windows_go(spark):
     assert found == plain_line_dedup(expected_texts(rows))
 
 
+@pytest.mark.parametrize("operator", [deduplicate_lines, drop_repeated_lines])
+def test_line_dedup_needs_no_rdd_but_a_window(odd_docs, monkeypatch, operator):
+    monkeypatch.setattr(type(odd_docs), "rdd", None)
+    assert not runs_python(operator(odd_docs))
+    with pytest.raises(ValueError, match="at least one line"):
+        operator(odd_docs, window=0)
+
+
 def test_line_dedup_takes_linear_time_on_a_text_of_many_lines(spark):
     lines = [f"line {number % 100_000}" for number in range(200_000)]
     result = deduplicate_lines(document_table(spark, [(1, "\n".join(lines))]))
