@@ -55,12 +55,17 @@ def near_duplicate_groups(
     :mod:`foldwise.llm.corpus`).
     """
     prints = stash(fingerprints(docs, shingle), "fingerprints")
-    nodes = stash(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
+    members = F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    nodes = stash(prints.groupBy("fingerprint").agg(*members), "nodes")
     components = smallest_reachable(link_fingerprints(nodes, max_distance, max_cell_size))
-    named = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    # Most documents head their own group, so only the fingerprints of the others are looked up.
+    duplicated = (
+        nodes.join(components, "node", "left")
+        .where((F.col("copies") > 1) | F.isnotnull("component"))
+        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     )
-    return attach(prints, stash(named, "components"), ["fingerprint"])
+    grouped = attach(prints, stash(duplicated, "components"), ["fingerprint"])
+    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
