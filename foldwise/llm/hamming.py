@@ -55,8 +55,9 @@ def _cells(nodes: DataFrame, max_distance: int, max_cell_size: int) -> DataFrame
     """Copies of the nodes in cells of bounded size, such that every linked pair shares one."""
     # Beyond this size more bits vary than may differ, so that every split makes progress.
     limit = max(max_cell_size, 2**max_distance)
-    zero = F.lit(0).cast("long")
-    pending = nodes.select(zero.alias("mask"), zero.alias("value"), "fingerprint", "node")
+    count, bits = max_distance + 1, 1 << np.arange(64, dtype=np.int64)
+    parts = F.lit([int(bits[part::count].sum()) for part in range(count)]).cast("array<long>")
+    pending = _split(nodes.withColumns({"mask": F.lit(0).cast("long"), "parts": parts}))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     finished = []
     while True:
@@ -64,17 +65,19 @@ def _cells(nodes: DataFrame, max_distance: int, max_cell_size: int) -> DataFrame
         crowded = stash(sizes.where(F.col("size") > limit), "crowded-cells")
         if crowded.isEmpty():
             return stack_tables([*finished, pending])
-        splits = crowded.select(*CELL, _parts(F.col("varying"), max_distance + 1).alias("parts"))
+        splits = crowded.select(*CELL, _parts(F.col("varying"), count).alias("parts"))
         marked = attach(pending, splits, CELL)
         finished.append(marked.where(F.isnull("parts")).drop("parts"))
-        mask = F.col("mask").bitwiseOR(F.col("part"))
-        copies = marked.withColumn("part", F.explode("parts")).select(
-            mask.alias("mask"),
-            mask.bitwiseAND(F.col("fingerprint")).alias("value"),
-            "fingerprint",
-            "node",
-        )
-        pending = stash(copies.distinct(), "cells")
+        pending = stash(_split(marked).distinct(), "cells")
+
+
+def _split(nodes: DataFrame) -> DataFrame:
+    """Copy each node into one narrower cell for each of its ``parts``."""
+    mask = F.col("mask").bitwiseOR(F.col("part"))
+    value = mask.bitwiseAND(F.col("fingerprint"))
+    return nodes.withColumn("part", F.explode("parts")).select(
+        mask.alias("mask"), value.alias("value"), "fingerprint", "node"
+    )
 
 
 def _parts(bits: Column, count: int) -> Column:
