@@ -1,8 +1,9 @@
 """Matching a query set of any size against a large table, one bounded block at a time."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,12 @@ from pyspark.sql import functions as F
 from foldwise.workspace import new_folder, stash
 
 
-def search_in_blocks(
-    queries: DataFrame,
-    row_bytes: Column,
-    block_bytes: int,
-    search: Callable[[Broadcast], DataFrame],
-) -> DataFrame:
-    """Broadcast each block of ``queries`` to ``search`` as an Arrow table, and stack the results.
+def query_blocks(queries: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[pa.Table]:
+    """Fetch ``queries`` one block at a time.
 
     Blocks are measured by ``row_bytes`` before they are fetched: none exceeds ``block_bytes``
-    unless it is a single row. Each block's result is stored before the next is fetched, so only
-    one is in memory at a time and finished ones survive a lost executor. Repeated queries count
-    once, and no queries make one empty block.
+    unless it is a single row. Repeated queries count once, and no queries make one empty block.
     """
-    spark = queries.sparkSession
     stored = stash(queries.distinct(), "queries")
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     slots = max(1, math.ceil(size / block_bytes))
@@ -33,10 +26,25 @@ def search_in_blocks(
         if all(size <= block_bytes or rows == 1 for _, size, rows in blocks):
             break
         slots = math.ceil(slots * 1.25)
+    for number in sorted(block[0] for block in blocks) or [0]:
+        yield stored.where(slot == number).toArrow()
 
+
+def search_in_blocks(
+    queries: DataFrame,
+    row_bytes: Column,
+    block_bytes: int,
+    search: Callable[[Broadcast], DataFrame],
+) -> DataFrame:
+    """Broadcast each of the :func:`query_blocks` to ``search``, and stack the results.
+
+    Each block's result is stored before the next is fetched, so only one is in memory at a time
+    and finished ones survive a lost executor.
+    """
+    spark = queries.sparkSession
     folder = new_folder(spark, "matches")
-    for number in sorted(block[0] for block in blocks) or [0]:
-        block = spark.sparkContext.broadcast(stored.where(slot == number).toArrow())
+    for table in query_blocks(queries, row_bytes, block_bytes):
+        block = spark.sparkContext.broadcast(table)
         found = search(block)
         found.write.parquet(folder, mode="append")
         block.destroy()

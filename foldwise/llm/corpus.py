@@ -10,12 +10,20 @@ applies the same rules to it:
 * An empty table gives an empty result with the usual columns.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.arrays import text_batches
 from foldwise.parallel import spread
 from foldwise.sources.tables import table_path
 
+# Turns each array of texts into an array of truth values, in the same order.
+TextTest = Callable[[Iterator[pa.Array]], Iterator[np.ndarray]]
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
@@ -42,8 +50,7 @@ def documents(docs: DataFrame) -> DataFrame:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of every row, with null texts made empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), _text().alias("text"))
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -51,6 +58,21 @@ def texts(docs: DataFrame) -> DataFrame:
     return documents(spread(id_and_text(docs)))
 
 
+def where_text(rows: DataFrame, passes: TextTest, batch_bytes: int) -> DataFrame:
+    """The rows, with all their columns, whose text passes a test. Nothing is shuffled.
+
+    The test sees only texts, with null made empty, and at most ``batch_bytes`` or one at a time.
+    """
+
+    def test(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = text_batches((pa.record_batch({"text": text}) for text in columns), batch_bytes)
+        return map(pa.array, passes(batch["text"] for batch in batches))
+
+    # Marked so that Spark does not move the test in front of a shuffle meant to spread its work.
+    verdict = F.arrow_udf(test, "boolean").asNondeterministic()
+    return rows.where(verdict(_text()))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
     kept = documents(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
@@ -60,3 +82,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def named(name: str) -> Column:
     """The column of exactly this name, even if that holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -1,20 +1,23 @@
 """Finding benchmark passages in training documents, through an FM-index of each shard."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.arrays import group_offsets, list_array, offsets_of, owners, ranges, text_batches
-from foldwise.llm.blocks import search_in_blocks
-from foldwise.llm.corpus import texts, without
+from foldwise.llm.blocks import query_blocks, search_in_blocks
+from foldwise.llm.corpus import documents, texts, where_text, without
 from foldwise.llm.fm_index import FmIndex
 from foldwise.llm.spans import SPANS, covered_words, merge_spans, remove_spans
 from foldwise.llm.words import NOT_ALPHANUMERIC, split_words
+from foldwise.parallel import spread
+from foldwise.workspace import RollingTable
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -52,15 +55,15 @@ def find_contamination(
     def search(block: Broadcast) -> DataFrame:
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = _Phrases(block.value, window)
-            return (_scan_shard(shard, phrases) for shard in text_batches(batches, shard_bytes))
+            for shard in text_batches(batches, shard_bytes):
+                hits = _scan_shard(shard["text"], phrases)
+                yield pa.record_batch({"doc_id": shard["doc_id"], **hits})
 
         return corpus.mapInArrow(
             scan, f"doc_id long, n_words long, item_ids array<string>, spans {SPANS}"
         )
 
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    found = search_in_blocks(items.where(F.isnotnull("text")), size, block_bytes, search)
+    found = search_in_blocks(_items(benchmark), _item_bytes(), block_bytes, search)
     item_ids = F.array_distinct(F.array_compact(F.flatten(F.collect_list("item_ids"))))
     merged = found.groupBy("doc_id", "n_words").agg(
         F.sort_array(item_ids).alias("item_ids"),
@@ -70,6 +73,30 @@ def find_contamination(
     return merged.select("doc_id", "n_words", n_hit, "item_ids", "spans")
 
 
+def select_uncontaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
+) -> DataFrame:
+    """The documents, with all their columns, that :func:`find_contamination` would find clean.
+
+    Each shard is indexed, searched and filtered where it is read, without a join. Every further
+    block of the benchmark searches what the one before it left, which is stored in between. Null
+    and empty texts stay; repeated rows and empty tables are treated as described there.
+    """
+    spark = docs.sparkSession
+    kept, survivors, block = documents(spread(docs)), RollingTable(spark, "uncontaminated"), None
+    for items in query_blocks(_items(benchmark), _item_bytes(), block_bytes):
+        if block is not None:
+            kept = survivors.replace(kept)
+            block.destroy()
+        block = spark.sparkContext.broadcast(items)
+        kept = where_text(kept, partial(_are_clean, block, window), shard_bytes)
+    return kept
+
+
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents, with all their columns, in which :func:`find_contamination` found nothing."""
     return without(docs, found.where(F.col("n_hit") > 0))
@@ -82,6 +109,15 @@ def cut_contamination(docs: DataFrame, found: DataFrame) -> DataFrame:
     return texts(docs).join(spans, "doc_id", "left").select("doc_id", remaining)
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    return items.where(F.isnotnull("text"))
+
+
+def _item_bytes() -> Column:
+    return F.octet_length(F.concat_ws(" ", "item_id", "text"))
+
+
 class _Phrases:
     """The test phrases of a block of items: stretches of their ``words``."""
 
@@ -95,8 +131,15 @@ class _Phrases:
         self.lengths = np.minimum(words.counts, window)[self.items]
 
 
-def _scan_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
-    words = split_words(shard["text"], NOT_ALPHANUMERIC, lower=True)
+def _are_clean(block: Broadcast, window: int, shards: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    phrases = _Phrases(block.value, window)
+    for shard in shards:
+        yield _scan_shard(shard, phrases)["spans"].value_lengths().to_numpy() == 0
+
+
+def _scan_shard(shard: pa.Array, phrases: _Phrases) -> dict[str, pa.Array | np.ndarray]:
+    """The ``n_words``, ``item_ids`` and ``spans`` of each text of a shard."""
+    words = split_words(shard, NOT_ALPHANUMERIC, lower=True)
     coded = words.values.dictionary_encode()
     symbols = coded.indices.to_numpy() + FIRST_WORD
     index = FmIndex(np.insert(symbols, words.offsets[1:], END_OF_DOCUMENT))
@@ -116,14 +159,11 @@ def _scan_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
     starts = positions - doc
 
     offsets, items = _items_by_doc(len(shard), doc, match, match_offsets, phrases.items[occurring])
-    return pa.record_batch(
-        {
-            "doc_id": shard["doc_id"],
-            "n_words": words.counts,
-            "item_ids": list_array(offsets, phrases.item_ids.take(items)),
-            "spans": words.spans(starts, starts + phrases.lengths[leads][match]),
-        }
-    )
+    return {
+        "n_words": words.counts,
+        "item_ids": list_array(offsets, phrases.item_ids.take(items)),
+        "spans": words.spans(starts, starts + phrases.lengths[leads][match]),
+    }
 
 
 def _items_by_doc(

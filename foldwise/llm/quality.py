@@ -1,6 +1,6 @@
 """Grading documents by an ordinal model of their hashed text, and selecting the good ones."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.arrays import list_array, offsets_of, text_batches
-from foldwise.llm.corpus import texts, without
+from foldwise.llm.corpus import documents, texts, where_text, without
 from foldwise.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
 from foldwise.llm.text_features import hashed_features
+from foldwise.parallel import spread
 from foldwise.sources.files import read_records, write_records
 from foldwise.workspace import stash
 
@@ -116,40 +117,65 @@ def grade_documents(
     left out, rows that share one count once, and other columns are ignored (see
     :mod:`foldwise.llm.corpus`).
     """
-    top = len(model.thresholds)
-    min_grade = top if min_grade is None else min_grade
-    if not 1 <= min_grade <= top:
-        raise ValueError(f"The least grade to keep must be between 1 and {top}")
-    dense = np.zeros(model.width)
-    dense[model.features] = model.weights
-    weights = docs.sparkSession.sparkContext.broadcast(dense)
-    thresholds, untrained = model.thresholds, model.training_docs == 0
+    grade = _grader(docs.sparkSession, model, min_grade, min_probability)
 
-    def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def graded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, FEATURE_BATCH_BYTES):
-            rows = hashed_features(batch["text"], len(weights.value))
-            has_words = np.diff(rows.offsets) > 0
-            tails = tail_probabilities(rows.dot(weights.value), thresholds) * has_words[:, None]
-            tail, unknown = tails[:, min_grade - 1], has_words & untrained
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "expected_grade": pa.array(tails.sum(axis=1), mask=unknown),
-                    "tail_probability": pa.array(tail, mask=unknown),
-                    "keep": unknown | has_words & (tail >= min_probability),
-                }
-            )
+            yield pa.record_batch({"doc_id": batch["doc_id"], **grade(batch["text"])})
 
     return texts(docs).mapInArrow(
-        grade, "doc_id long, expected_grade double, tail_probability double, keep boolean"
+        graded, "doc_id long, expected_grade double, tail_probability double, keep boolean"
     )
 
 
+def select_documents(
+    docs: DataFrame, model: QualityModel, min_grade: int | None = None, min_probability: float = 0.5
+) -> DataFrame:
+    """The documents, with all their columns, that :func:`grade_documents` would keep.
+
+    Each is graded and kept or dropped where it is read, in one pass and without a join. Nulls,
+    repeated rows and empty tables are treated as described there.
+    """
+    grade = _grader(docs.sparkSession, model, min_grade, min_probability)
+
+    def good(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+        return (grade(batch)["keep"] for batch in batches)
+
+    return where_text(documents(spread(docs)), good, FEATURE_BATCH_BYTES)
+
+
 def drop_rejected(docs: DataFrame, graded: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that :func:`grade_documents` keeps."""
+    """The documents, with all their columns, that a result of :func:`grade_documents` keeps."""
     return without(docs, stash(graded.where(~F.col("keep")).select("doc_id"), "rejected"))
 
 
+def _grader(
+    spark: SparkSession, model: QualityModel, min_grade: int | None, min_probability: float
+) -> Callable[[pa.Array], dict[str, pa.Array | np.ndarray]]:
+    """A function for tasks, from a batch of texts to the columns of their grades."""
+    top = len(model.thresholds)
+    min_grade = top if min_grade is None else min_grade
+    if not 1 <= min_grade <= top:
+        raise ValueError(f"The least grade to keep must be between 1 and {top}")
+    dense = np.zeros(model.width)
+    dense[model.features] = model.weights
+    weights = spark.sparkContext.broadcast(dense)
+    thresholds, untrained = model.thresholds, model.training_docs == 0
+
+    def grade(batch: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+        rows = hashed_features(batch, len(weights.value))
+        has_words = np.diff(rows.offsets) > 0
+        tails = tail_probabilities(rows.dot(weights.value), thresholds) * has_words[:, None]
+        tail, unknown = tails[:, min_grade - 1], has_words & untrained
+        return {
+            "expected_grade": pa.array(tails.sum(axis=1), mask=unknown),
+            "tail_probability": pa.array(tail, mask=unknown),
+            "keep": unknown | has_words & (tail >= min_probability),
+        }
+
+    return grade
+
+
 def _featurize(sample: DataFrame, width: int) -> DataFrame:
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, FEATURE_BATCH_BYTES):

@@ -90,3 +90,8 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 def runs_python(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def shuffles(df: DataFrame) -> bool:
+    """Whether the plan deals rows out by a key."""
+    return "hashpartitioning" in df._jdf.queryExecution().executedPlan().toString()

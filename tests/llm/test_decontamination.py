@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from foldwise.llm.decontamination import (
+    cut_contamination,
+    drop_contaminated,
+    find_contamination,
+    select_uncontaminated,
+)
 from foldwise.llm.fm_index import FmIndex, suffix_array
 from tests.llm.samples import ODD_ROWS, by_id, document_table, expected_texts, prose, table
 from tests.llm.test_dedup import random_rows, stretches
@@ -53,8 +58,8 @@ def test_the_index_finds_what_a_scan_finds(symbols, step):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 700}])
 def test_every_occurrence_of_a_phrase_is_hit(spark, sizes):
     rows = ODD_ROWS + random_rows(6, "abcAB", [" ", ", ", "\n", "_"], 60)
-    docs = document_table(spark, rows)
-    result = find_contamination(docs, table(spark, ITEMS, ITEM_COLUMNS), **sizes)
+    docs, benchmark = document_table(spark, rows), table(spark, ITEMS, ITEM_COLUMNS)
+    result = find_contamination(docs, benchmark, **sizes)
     phrases = defaultdict(set)
     for item_id, words in ((item_id, words_of(text)) for item_id, text in ITEMS):
         for i in range(max(len(words) - 9, bool(words))):
@@ -79,8 +84,8 @@ def test_every_occurrence_of_a_phrase_is_hit(spark, sizes):
             assert cut[doc_id] == text
             clean.add(doc_id)
     assert found[5][2] == ["10", "9"] and found[2][1:3] == (1, [])
-    kept = drop_contaminated(docs, result)
-    assert kept.dtypes == docs.dtypes and by_id(kept, "text").keys() == clean
+    for kept in (drop_contaminated(docs, result), select_uncontaminated(docs, benchmark, **sizes)):
+        assert kept.dtypes == docs.dtypes and by_id(kept, "text").keys() == clean
 
 
 def test_either_table_may_be_empty(spark, no_docs):
@@ -88,3 +93,5 @@ def test_either_table_may_be_empty(spark, no_docs):
     docs = document_table(spark, [(1, "two words"), (2, None)])
     found = find_contamination(docs, table(spark, [], ITEM_COLUMNS))
     assert by_id(found, "n_words", "n_hit", "item_ids") == {1: (2, 0, []), 2: (0, 0, [])}
+    kept = select_uncontaminated(docs, table(spark, [], ITEM_COLUMNS))
+    assert by_id(kept, "text") == {1: "two words", 2: None}
