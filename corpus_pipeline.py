@@ -11,7 +11,7 @@ from foldwise.llm.corpus import load
 from foldwise.llm.decontamination import drop_contaminated, find_contamination
 from foldwise.llm.line_dedup import drop_repeated_lines
 from foldwise.llm.packing import pack_documents
-from foldwise.llm.quality import drop_rejected, grade_documents
+from foldwise.llm.quality import select_documents
 from foldwise.llm.queries import BYTE_END_ID, BYTE_VOCABULARY, labelled_quality_model
 from foldwise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from foldwise.llm.tokenizer import tokenizer_file
@@ -20,7 +20,7 @@ from foldwise.workspace import stash
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the folder's labels takes for clean prose. Null and blank texts go."""
-    return drop_rejected(docs, grade_documents(docs, labelled_quality_model(spark, sf_dir)))
+    return select_documents(docs, labelled_quality_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
