@@ -8,7 +8,7 @@ takes rows that share one as a single document, and turns no documents into no r
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.llm.corpus import load
-from foldwise.llm.decontamination import drop_contaminated, find_contamination
+from foldwise.llm.decontamination import select_uncontaminated
 from foldwise.llm.line_dedup import drop_repeated_lines
 from foldwise.llm.packing import pack_documents
 from foldwise.llm.quality import select_documents
@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, find_contamination(docs, load(spark, sf_dir, "benchmark")))
+    return select_uncontaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
