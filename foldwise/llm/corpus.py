@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from foldwise.llm.arrays import text_batches
 from foldwise.parallel import spread
 from foldwise.sources.tables import table_path
+from foldwise.workspace import stash
+
+# So many ids make a hash table of about 60 MB.
+MAX_BROADCAST_IDS = 1 << 20
 
 # Turns each array of texts into an array of truth values, in the same order.
 TextTest = Callable[[Iterator[pa.Array]], Iterator[np.ndarray]]
@@ -73,9 +77,17 @@ def where_text(rows: DataFrame, passes: TextTest, batch_bytes: int) -> DataFrame
     return rows.where(verdict(_text()))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    kept = documents(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
+def without(
+    docs: DataFrame, rejected: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``.
+
+    The ids are stored and counted first. Up to ``max_broadcast_ids`` are sent to the documents,
+    so that no text moves; more are joined by a shuffle, with the same result.
+    """
+    ids = stash(rejected.select("doc_id"), "rejected")
+    strategy = "broadcast" if ids.count() <= max_broadcast_ids else "merge"
+    kept = documents(docs).join(ids.hint(strategy), "doc_id", "left_anti")
     return kept.select(*map(named, docs.columns))
 
 

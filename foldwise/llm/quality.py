@@ -146,7 +146,7 @@ def select_documents(
 
 def drop_rejected(docs: DataFrame, graded: DataFrame) -> DataFrame:
     """The documents, with all their columns, that a result of :func:`grade_documents` keeps."""
-    return without(docs, stash(graded.where(~F.col("keep")).select("doc_id"), "rejected"))
+    return without(docs, graded.where(~F.col("keep")))
 
 
 def _grader(

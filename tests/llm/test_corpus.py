@@ -3,9 +3,9 @@
 import pyarrow.compute as pc
 import pytest
 
-from foldwise.llm.corpus import documents, where_text
+from foldwise.llm.corpus import documents, where_text, without
 from foldwise.workspace import stash
-from tests.llm.samples import shuffles
+from tests.llm.samples import by_id, shuffles, table
 
 
 @pytest.fixture(scope="module")
@@ -22,3 +22,11 @@ def test_verdicts_stay_with_their_rows_however_texts_are_batched(stored, batch_b
     expected = {row for row in stored.collect() if len(row.text or "") % 2 == 0}
     assert 0 < len(expected) < stored.count()
     assert set(kept.collect()) == expected and not shuffles(kept)
+
+
+@pytest.mark.parametrize(("max_broadcast_ids", "moves_texts"), [(5, False), (4, True)])
+def test_ids_are_broadcast_only_within_the_bound(spark, stored, max_broadcast_ids, moves_texts):
+    rejected = table(spark, [(2,), (2,), (-5,), (999,), (None,)], "doc_id long")
+    kept = without(stored, rejected, max_broadcast_ids)
+    assert shuffles(kept) == moves_texts and kept.dtypes == stored.dtypes
+    assert by_id(kept, "text").keys() == by_id(stored, "text").keys() - {2, -5}
